@@ -2,8 +2,9 @@
 
 Jobs that must persist a table (a resolved catalog, a container, a stream's
 checkpoint) write under the shared folder the cluster names in
-``spark.checkpoint.dir``.  Nothing here falls back to a machine-local folder:
-callers that run without that setting (tests, notebooks) set it themselves.
+``spark.checkpoint.dir``.  When a session has no such setting, the folder
+becomes ``_checkpoints`` under the session's warehouse directory, which a
+cluster keeps on shared storage too; it is never a machine-local temp folder.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
