@@ -48,7 +48,7 @@ def search_products(catalog: DataFrame, category_name: str | None, limit: int =
     limit = check_limit(limit)
     hits = products_of(filter_equals(catalog, {KEY: category_name}))
     ranked = top_n(hits, price_order(), limit)
-    return ranked.select(F.col("rank"), *PRODUCT_FIELDS)
+    return project_fields(ranked, ["rank", *PRODUCT_FIELDS])
 
 
 def search_products_and_reviews(catalog: DataFrame, category_name: str | None, product_id: str | None) -> DataFrame:
