@@ -1,11 +1,16 @@
 """Vector column expressions: validity, norms, dot products and cosine.
 
-All arithmetic is done in double on float elements, with built-in
-higher-order functions, so these run on the JVM with no Python.
+Arithmetic is done in double on float elements.  Validity, norms and dot
+products are built-in higher-order functions, linear in the vector length.
+Scaling every element by a per-row value is an Arrow-batched pandas UDF: as a
+``transform`` lambda, Catalyst would inline the per-row norm into the lambda
+and recompute it for every element.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +57,17 @@ def vector_status(v: Column, dimensions: int = DIMENSIONS) -> Column:
     )
 
 
+@F.pandas_udf("array<float>")
+def _scaled(v: pd.Series, length: pd.Series) -> pd.Series:
+    out = []
+    for x, n in zip(v, length):
+        if x is None or n is None or not n:
+            out.append(None)
+        else:
+            out.append((np.asarray(x, dtype=np.float64) / float(n)).astype(np.float32))
+    return pd.Series(out, dtype=object)
+
+
 def unit(v: Column, length: Column) -> Column:
-    """Each element divided by ``length``, as float."""
-    return F.transform(v, lambda x: F.try_divide(_d(x), length).cast("float"))
+    """Each element divided by ``length`` in double, as float; null for a zero length."""
+    return _scaled(v, length)
