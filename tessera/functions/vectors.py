@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The container's vector policy: 1536 float32 values compared by cosine.
 DIMENSIONS = 1536
@@ -57,7 +58,6 @@ def vector_status(v: Column, dimensions: int = DIMENSIONS) -> Column:
     )
 
 
-@F.pandas_udf("array<float>")
 def _scaled(v: pd.Series, length: pd.Series) -> pd.Series:
     out = []
     for x, n in zip(v, length):
@@ -70,4 +70,4 @@ def _scaled(v: pd.Series, length: pd.Series) -> pd.Series:
 
 def unit(v: Column, length: Column) -> Column:
     """Each element divided by ``length`` in double, as float; null for a zero length."""
-    return _scaled(v, length)
+    return F.pandas_udf(_scaled, T.ArrayType(T.FloatType()))(v, length)
