@@ -67,3 +67,8 @@ def system_property_names(df: DataFrame) -> list[str]:
 def strip_system_properties(df: DataFrame) -> DataFrame:
     """Drop every top-level column whose name starts with ``_``; nested keys stay."""
     return df.drop(*system_property_names(df))
+
+
+def select_all(df: DataFrame) -> DataFrame:
+    """Whole documents of mixed shape, system properties included, storage columns left out."""
+    return df.select(*[c for c in df.columns if c not in ("_bucket", "_load")])

@@ -169,3 +169,24 @@ def feed_field_types(feed: DataFrame) -> DataFrame:
     entries = parsed.select(F.explode(F.col("_v").cast("map<string,variant>")).alias("field", "_value"))
     typed = entries.select("field", jt.json_type(F.schema_of_variant(F.col("_value"))).alias("json_type"))
     return typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def read_json_documents(spark, paths, schema=None, multi_line: bool = True, variant: bool = False) -> DataFrame:
+    """Read JSON files as one row per document.
+
+    ``multi_line`` reads files holding one JSON array (or object) each; set it
+    to False for JSON Lines, which Spark splits across tasks (a multi-line
+    file is read by one task, so large loads should arrive as many files or
+    as JSON Lines).  Malformed input fails the read instead of producing
+    silently-null rows.  With ``variant`` each document is one VARIANT column
+    ``doc``, which keeps missing apart from null and tolerates fields whose
+    type changes between documents.
+    """
+    reader = spark.read.option("multiLine", multi_line).option("mode", "FAILFAST")
+    if variant:
+        raw = reader.option("singleVariantColumn", "doc").json(paths)
+        as_array = F.try_variant_get(F.col("doc"), "$", "array<variant>")
+        return raw.select(F.explode(F.coalesce(as_array, F.array(F.col("doc")))).alias("doc"))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(paths)
