@@ -72,51 +72,66 @@ def _valid_stars():
     return F.col("stars").between(1, 5)
 
 
-def review_groups(catalog: DataFrame) -> DataFrame:
-    """Reviews aggregated per reviewed product ``(categoryName, productId)``."""
-    reviews = reviews_of(catalog)
-    return reviews.groupBy(KEY, "productId").agg(
-        F.count(F.lit(1)).alias("review_count"),
-        F.avg(F.when(_valid_stars(), F.col("stars"))).alias("mean_stars"),
-        F.count(F.when(_valid_stars(), F.lit(1))).alias("rated_reviews"),
-        F.sort_array(F.collect_list(F.struct(F.col(ID).alias("id"), F.col("stars").alias("stars")))).alias("reviews"),
-    )
+PRODUCT_KEY = "_pk"
+
+
+def keyed_by_product(catalog: DataFrame) -> DataFrame:
+    """Products and reviews keyed by the product they describe, ``(categoryName, _pk)``.
+
+    A product's key is its id and a review's is its ``productId``, so a
+    product and its reviews share one key within the partition key.  Grouping
+    on that key gathers them without a join.
+    """
+    doc_type = F.col("docType")
+    pk = F.when(doc_type == F.lit(PRODUCT), F.col(ID)).when(doc_type == F.lit(REVIEW), F.col("productId"))
+    return catalog.where(doc_type.isin(PRODUCT, REVIEW)).withColumn(PRODUCT_KEY, pk)
 
 
 def product_review_bundles(catalog: DataFrame, keep_rated: bool = False) -> DataFrame:
     """Each product with its reviews gathered into one nested row.
 
-    Reviews are reduced per product before the join, so the join moves one
-    row per reviewed product, and both sides shuffle on the pair
-    ``(categoryName, product id)``, which spreads a hot category evenly.
+    One aggregation on ``(categoryName, product key)`` collects the product
+    and its reviews together (a review belongs to a product of the same
+    partition key whose id equals its ``productId``); the key includes the
+    product id, so a hot category spreads over all tasks.
     """
-    products = products_of(catalog).select(KEY, ID, "name", "currentPrice")
-    groups = review_groups(catalog).withColumnRenamed(KEY, "_rkey")
-    joined = products.join(
-        groups,
-        products[KEY].eqNullSafe(groups["_rkey"]) & (products[ID] == groups["productId"]),
-        "left",
+    is_product = F.col("docType") == F.lit(PRODUCT)
+    is_review = F.col("docType") == F.lit(REVIEW)
+    review = F.struct(F.col(ID).alias("id"), F.col("stars").alias("stars"))
+    grouped = keyed_by_product(catalog).where(F.col(PRODUCT_KEY).isNotNull()).groupBy(KEY, PRODUCT_KEY).agg(
+        F.max(F.when(is_product, F.struct(F.col("name").alias("name"), F.col("currentPrice").alias("price")))).alias(
+            "_product"
+        ),
+        F.count(F.when(is_review, F.lit(1))).alias("review_count"),
+        F.avg(F.when(is_review & _valid_stars(), F.col("stars"))).alias("mean_stars"),
+        F.count(F.when(is_review & _valid_stars(), F.lit(1))).alias("rated_reviews"),
+        F.sort_array(F.collect_list(F.when(is_review, review))).alias("reviews"),
     )
     cols = [
-        products[KEY],
-        products[ID],
-        products["name"],
-        products["currentPrice"],
-        F.coalesce(groups["review_count"], F.lit(0).cast("bigint")).alias("review_count"),
-        groups["mean_stars"],
-        F.coalesce(groups["reviews"], F.array().cast("array<struct<id:string,stars:bigint>>")).alias("reviews"),
+        F.col(KEY),
+        F.col(PRODUCT_KEY).alias(ID),
+        F.col("_product.name").alias("name"),
+        F.col("_product.price").alias("currentPrice"),
+        "review_count",
+        "mean_stars",
+        "reviews",
     ]
     if keep_rated:
-        cols.append(F.coalesce(groups["rated_reviews"], F.lit(0).cast("bigint")).alias("rated_reviews"))
-    return joined.select(*cols)
+        cols.append("rated_reviews")
+    return grouped.where(F.col("_product").isNotNull()).select(*cols)
 
 
 def orphan_reviews(catalog: DataFrame) -> DataFrame:
-    """Reviews whose product is not a product document of the same partition key."""
-    reviews = reviews_of(catalog).select(KEY, ID, "productId")
-    products = products_of(catalog).select(F.col(KEY).alias("_pkey"), F.col(ID).alias("_pid"))
-    cond = reviews[KEY].eqNullSafe(products["_pkey"]) & (reviews["productId"] == products["_pid"])
-    return reviews.join(products, cond, "left_anti")
+    """Reviews whose product is not a product document of the same partition key.
+
+    A window over ``(categoryName, product key)`` tells each review whether
+    its group holds a product; no join is needed.
+    """
+    is_product = F.col("docType") == F.lit(PRODUCT)
+    has_product = F.max(is_product.cast("int")).over(Window.partitionBy(KEY, PRODUCT_KEY))
+    keyed = keyed_by_product(catalog).withColumn("_has", has_product)
+    orphans = keyed.where((F.col("docType") == F.lit(REVIEW)) & ((F.col("_has") == 0) | F.col(PRODUCT_KEY).isNull()))
+    return orphans.select(KEY, ID, "productId")
 
 
 def product_rating_summary(catalog: DataFrame) -> DataFrame:
