@@ -155,33 +155,32 @@ def top_rated_products_by_category(catalog: DataFrame, n: int = 5, min_rated: in
 
 
 def category_summary(catalog: DataFrame) -> DataFrame:
-    """Per-category totals: documents by type, stock units and price range."""
-    is_product = F.col("docType") == F.lit(PRODUCT)
-    is_review = F.col("docType") == F.lit(REVIEW)
-    totals = catalog.groupBy(KEY).agg(
+    """Per-category totals: documents by type, stock units and price range.
+
+    Two aggregations: per ``(categoryName, product key)`` (so a product and its
+    reviews meet without a join), then per category.
+    """
+    doc_type = F.col("docType")
+    is_product = doc_type == F.lit(PRODUCT)
+    is_review = doc_type == F.lit(REVIEW)
+    pk = F.when(is_product, F.col(ID)).when(is_review, F.col("productId"))
+    per_product = catalog.groupBy(KEY, pk.alias(PRODUCT_KEY)).agg(
         F.count(F.when(is_product, F.lit(1))).alias("products"),
         F.count(F.when(is_review, F.lit(1))).alias("reviews"),
         F.count(F.when(~F.coalesce(is_product | is_review, F.lit(False)), F.lit(1))).alias("other_docs"),
-        F.coalesce(F.sum(F.when(is_product, F.col("inventory"))), F.lit(0).cast("bigint")).alias("inventory_units"),
+        F.sum(F.when(is_product, F.col("inventory"))).alias("inventory_units"),
         F.min(F.when(is_product, F.col("currentPrice"))).alias("min_price"),
         F.max(F.when(is_product, F.col("currentPrice"))).alias("max_price"),
     )
-    reviewed = (
-        product_review_bundles(catalog)
-        .where(F.col("review_count") > 0)
-        .groupBy(F.col(KEY).alias("_rkey"))
-        .agg(F.count(F.lit(1)).alias("reviewed_products"))
-    )
-    joined = totals.join(reviewed, totals[KEY].eqNullSafe(reviewed["_rkey"]), "left")
-    return joined.select(
-        totals[KEY],
-        "products",
-        "reviews",
-        "other_docs",
-        "inventory_units",
-        "min_price",
-        "max_price",
-        F.coalesce(F.col("reviewed_products"), F.lit(0).cast("bigint")).alias("reviewed_products"),
+    reviewed = (F.col("products") > 0) & (F.col("reviews") > 0)
+    return per_product.groupBy(KEY).agg(
+        F.sum("products").cast("bigint").alias("products"),
+        F.sum("reviews").cast("bigint").alias("reviews"),
+        F.sum("other_docs").cast("bigint").alias("other_docs"),
+        F.coalesce(F.sum("inventory_units"), F.lit(0)).cast("bigint").alias("inventory_units"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.count(F.when(reviewed, F.lit(1))).alias("reviewed_products"),
     )
 
 
