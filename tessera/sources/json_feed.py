@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import json_types as jt
 
@@ -27,6 +28,7 @@ INTEGRAL_FIELDS = ["inventory", "stars", "_ts"]
 NUMBER_FIELDS = ["currentPrice"]
 PRICE_HISTORY_TYPE = "array<struct<date:date,price:double>>"
 ATTRIBUTES_TYPE = "struct<color:string,weightKg:double>"
+ATTRIBUTES_STRUCT = T.StructType([T.StructField("color", T.StringType()), T.StructField("weightKg", T.DoubleType())])
 
 DOCUMENT_COLUMNS = [
     ("id", "string"),
