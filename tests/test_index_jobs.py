@@ -154,3 +154,29 @@ def test_index_vector_container(spark, scratch, data_dir):
     facts = {r["item"]: r["n"] for r in ij.index_vector_container(spark, data_dir, f"{scratch}/indexed").collect()}
     assert facts["codebook_entries"] == 96 * 256
     assert facts["codes"] == facts["documents_ok"]
+
+
+def test_inverted_file_on_one_large_category(spark):
+    # Made-up clustered vectors: 2,000 documents of one category around 40 centres.
+    from tessera.operators.ivf import ivf_similar
+
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(40, 32))
+    x = centres[rng.integers(0, 40, 2000)] + 0.35 * rng.normal(size=(2000, 32))
+    rows = [("Big", f"d{i:05d}", x[i].astype(np.float32).tolist(), float(np.linalg.norm(x[i].astype(np.float32).astype(np.float64))))
+            for i in range(2000)]
+    cands = spark.createDataFrame(rows, "categoryName string, id string, vectors array<float>, norm double")
+    got = _answers(ivf_similar(cands, 5), ("categoryName", "id"))
+    xf = np.array([r[2] for r in rows], dtype=np.float64)
+    unit = xf / np.linalg.norm(xf, axis=1, keepdims=True)
+    sims = unit @ unit.T
+    np.fill_diagonal(sims, -np.inf)
+    recalls = []
+    for i in range(2000):
+        truth = {f"d{j:05d}" for j in np.argsort(-sims[i], kind="stable")[:5]}
+        found = got[("Big", f"d{i:05d}")]
+        assert len(found) == 5
+        for f in found:
+            assert abs(f["score"] - sims[i, int(f["neighbor_id"][1:])]) < 1e-6
+        recalls.append(len(truth & {f["neighbor_id"] for f in found}) / 5)
+    assert np.mean(recalls) >= 0.8
