@@ -295,11 +295,15 @@ def catalog_quality_report(catalog: DataFrame) -> DataFrame:
         "review_stars_out_of_range": is_review & ~F.col("stars").between(1, 5),
         "null_ts": F.col("_ts").isNull(),
     }
-    counts = catalog.agg(*[F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in rules.items()])
-    stacked = ", ".join(f"'{c}', `{c}`" for c in rules)
-    per_rule = counts.selectExpr(f"stack({len(rules)}, {stacked}) AS (check, n)")
-    orphans = orphan_reviews(catalog).agg(F.lit("orphan_review").alias("check"), F.count(F.lit(1)).alias("n"))
-    return per_rule.unionByName(orphans)
+    # A review is an orphan when its (categoryName, product key) group holds no product.
+    pk = F.when(is_product, F.col(ID)).when(is_review, F.col("productId"))
+    keyed = catalog.withColumn(PRODUCT_KEY, pk).withColumn(
+        "_has_product", F.max(is_product.cast("int")).over(Window.partitionBy(KEY, PRODUCT_KEY))
+    )
+    rules["orphan_review"] = is_review & (F.col(PRODUCT_KEY).isNull() | (F.col("_has_product") == 0))
+    counts = keyed.agg(*[F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in rules.items()])
+    stacked = ", ".join(f"'{c}', `{c}`" for c in QUALITY_CHECKS)
+    return counts.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stacked}) AS (check, n)")
 
 
 class DocTypeSplit(NamedTuple):
