@@ -155,3 +155,23 @@ def test_stamp_system_properties(spark):
     assert per_content.where(F.col("k") != 1).count() == 0
     per_tag = tagged.groupBy("_etag").agg(F.count_distinct(F.to_json(F.struct(*fields))).alias("k"))
     assert per_tag.where(F.col("k") != 1).count() == 0
+
+
+def test_hot_key_spreads_over_write_tasks(spark):
+    from tessera.sources.container import partition_by_key
+
+    # Made-up skewed documents: one key holds a third of the rows.
+    df = spark.range(30000).select(
+        F.col("id").cast("string").alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("categoryName"),
+    )
+    # Small test data would be coalesced into one task by adaptive execution; look at the layout itself.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        laid = partition_by_key(df, "categoryName", 8).withColumn("_task", F.spark_partition_id()).cache()
+        hot_tasks = laid.where(F.col("categoryName") == "hot").select("_task").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert hot_tasks > 1
+    buckets = laid.groupBy("categoryName").agg(F.count_distinct("_bucket").alias("b"))
+    assert buckets.where(F.col("b") != 1).count() == 0
