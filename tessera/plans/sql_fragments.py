@@ -1,4 +1,4 @@
-"""Shared SQL text for the reference queries kept beside each job.
+"""Shared SQL text for the statements kept beside each job.
 
 These statements restate what a job returns in plain SQL over the raw tables,
 so tests can run them on an independent engine and compare results.
