@@ -19,8 +19,8 @@ def to_json_documents(docs: DataFrame) -> DataFrame:
 
 
 def write_json_lines(docs: DataFrame, path: str) -> None:
-    """Write one JSON object per line (text files)."""
-    to_json_documents(docs).select(F.col("doc").alias("value")).write.mode("overwrite").text(path)
+    """Write one JSON object per line (text files) to a new location; an existing one is an error."""
+    to_json_documents(docs).select(F.col("doc").alias("value")).write.text(path)
 
 
 def read_json_lines(spark, path: str) -> DataFrame:
