@@ -7,6 +7,8 @@ Only rows whose embedding passes the container's vector policy (status
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,8 @@ def vector_top_k(
         return candidates.limit(0).select(
             F.lit(0).alias("rank"), KEY, ID, F.lit(0.0).alias("score")
         )
-    q = F.array(*[F.lit(float(x)).cast("float") for x in query])
+    # One JSON literal keeps the plan small; a literal per element would not.
+    q = F.from_json(F.lit(json.dumps([float(x) for x in query])), "array<float>")
     scored = candidates.where(query_is_valid(q, len(query))).withColumn(
         "score", F.try_divide(vf.dot(F.col("vectors"), q), F.col("norm") * vf.norm(q))
     )
