@@ -180,3 +180,19 @@ def test_inverted_file_on_one_large_category(spark):
             assert abs(f["score"] - sims[i, int(f["neighbor_id"][1:])]) < 1e-6
         recalls.append(len(truth & {f["neighbor_id"] for f in found}) / 5)
     assert np.mean(recalls) >= 0.8
+
+
+def test_search_with_a_stored_index(spark, scratch):
+    import glob
+
+    d = f"{data_root()}/sf0.1"
+    container = f"{scratch}/indexed_for_search"
+    ij.index_vector_container(spark, d, container)
+    index_dir = glob.glob(f"{container}/_index/*")[0]
+    exact = _answers(vj.batch_vector_top_k(spark, d))
+    approx = _answers(ij.quantized_top_k_from_index(spark, d, index_dir))
+    recalls = []
+    for qid, rows in exact.items():
+        got = {(g["categoryName"], g["id"]) for g in approx.get(qid, [])}
+        recalls.append(len(got & {(r["categoryName"], r["id"]) for r in rows}) / len(rows))
+    assert np.mean(recalls) >= 0.9
