@@ -1,0 +1,39 @@
+"""Connected components of an undirected graph given as a table of links.
+
+Alternates the large-star and small-star steps of Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014), until the links no longer change;
+the number of steps grows with the logarithm of the largest component.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.llm.storage import store
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest node around it."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    return both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them; ``a > b`` holds in every link."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    moved = links.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node, component`` for the linked nodes of ``links(a, b)``; a component's smallest node, which names it, has no row."""
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
+    while True:
+        links = store(_small_star(_large_star(links)), "links")
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("b", "a"))).first()
+        if now == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = now
