@@ -7,8 +7,8 @@ shorter context, down to equal chances for all bytes.  The counts are frozen
 after training, so the exact code length of a text under a language is a sum of
 table entries, and the language with the shortest code wins.
 
-Training reads at most ``DOCS_PER_LANGUAGE`` labelled documents of each
-language, picked by a hash of their id; prediction reads every whole text.
+Training reads about ``DOCS_PER_LANGUAGE`` labelled documents of each language,
+picked by a hash of their id; prediction reads every whole text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.shingles import in_chunks
@@ -120,15 +120,14 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Model:
     """Model of the ``text`` and ``lang`` of labelled documents.
 
-    The counts that reach the driver are bounded by the sample, not the table.
+    A language's sample is the documents whose hashed id falls below the share
+    that brings their expected number to ``docs_per_language``.  The counts that
+    reach the driver are bounded by the sample, not the table.
     """
     usable = labelled.where("lang is not null and text is not null and doc_id is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (
-        usable.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= docs_per_language).select("doc_id", "lang")
-    )
-    sample = usable.select("doc_id", "lang", "text").join(picked, ["doc_id", "lang"], "left_semi")
+    shares = usable.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))  # a row per language
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = usable.join(F.broadcast(shares), "lang").where(place < F.col("share"))
     grams = sample.select("lang", "text").mapInPandas(_count_grams, "lang string, gram long, n long")
     return build_model(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
 
