@@ -33,7 +33,7 @@ from tessera.llm.storage import file_system, new_file
 
 INDEX_SCHEMA = "file string, doc_id long, offset long, length long, first_token long, n_tokens long"
 READ_BYTES = 8 << 20
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_200_000
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 
@@ -55,6 +55,7 @@ class PieceEncoder(dict):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.merge = self.tokenizer.model.tokenize
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __missing__(self, piece: str) -> bytes:
@@ -63,7 +64,7 @@ class PieceEncoder(dict):
         else:
             if piece[1:].isalpha() and piece[0] == " ":  # a single word: the merges alone are left to do
                 word = "\u0120" + piece[1:] if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-                found = [token.id for token in self.tokenizer.model.tokenize(word)]
+                found = [token.id for token in self.merge(word)]
             else:
                 found = self.tokenizer.encode(piece, add_special_tokens=False).ids
             ids = array(self.dtype.char, found).tobytes()
