@@ -27,13 +27,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.key_filter import KeyFilter, key_filter, not_listed
 from tessera.llm.shingles import Words, hash_words, in_chunks, mix, word_shingles
 from tessera.llm.storage import store
 
 CONTAINMENT = 0.8
 HASHES = 48
 SMALLEST_BLOCK = 8
-MAX_FILTER_BITS = 1 << 27
+#: So few windows pass the filter by chance that they do not count.
+FILTER_BITS_PER_KEY = 1_000
 
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) << np.uint64(20))
 
@@ -75,47 +77,6 @@ def item_signatures(items: DataFrame) -> DataFrame:
     )
 
 
-class KeyFilter:
-    """Bloom filter with two probes, about a thousand bits per key up to ``MAX_FILTER_BITS``."""
-
-    def __init__(self, keys: int) -> None:
-        self.bits = min(MAX_FILTER_BITS, 1 << max(16, (1000 * keys).bit_length()))
-        self.table = np.zeros(self.bits // 8, dtype=np.uint8)
-
-    def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low = np.uint64(self.bits - 1)
-        return (keys & low).astype(np.int64), ((keys >> np.uint64(32)) & low).astype(np.int64)
-
-    def add(self, keys: np.ndarray) -> None:
-        for place in self._places(keys):
-            np.bitwise_or.at(self.table, place >> 3, (1 << (place & 7)).astype(np.uint8))
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Positions of the keys that may have been added."""
-        first, second = self._places(keys)
-        hit = np.flatnonzero(self.table[first >> 3] >> (first & 7).astype(np.uint8) & 1)
-        second = second[hit]
-        return hit[(self.table[second >> 3] >> (second & 7).astype(np.uint8) & 1).astype(bool)]
-
-
-def _key_filter(signatures: DataFrame) -> KeyFilter:
-    found = KeyFilter(signatures.count() * HASHES)
-
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = KeyFilter(0)
-        own.bits, own.table = found.bits, np.zeros_like(found.table)
-        for batch in batches:
-            for keys in batch["keys"]:
-                own.add(np.asarray(keys, dtype=np.int64).view(np.uint64))
-        used = np.flatnonzero(own.table)
-        yield pd.DataFrame({"place": used, "byte": own.table[used].astype(np.int64)})
-
-    merged = signatures.select("keys").mapInPandas(build, "place long, byte long").groupBy("place").agg(F.bit_or("byte").alias("byte"))
-    rows = merged.toPandas()  # at most MAX_FILTER_BITS / 8 rows
-    found.table[rows["place"].to_numpy(np.int64)] = rows["byte"].to_numpy(np.uint8)
-    return found
-
-
 def _windows(found: Words, blocks: list[int], keys: KeyFilter) -> Iterator[tuple[int, int, int, np.ndarray]]:
     """``text, begin, end, key`` of every window with a key that passes the filter."""
     count = np.diff(found.first)
@@ -152,7 +113,9 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
     """``doc_id, item_id, containment`` of every item that a document holds to at least that share."""
     signatures = store(item_signatures(items), "item_signatures")
     blocks = sorted(r.block for r in signatures.select("block").distinct().collect())  # powers of two
-    shared = docs.sparkSession.sparkContext.broadcast(_key_filter(signatures))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        key_filter(signatures.select(F.explode("keys")), FILTER_BITS_PER_KEY)
+    )
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,4 +147,4 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     found = store(find_items(docs, items, containment).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return not_listed(docs, found)
