@@ -65,12 +65,17 @@ def _partial_sums(bc, dims: int):
     return run
 
 
-def _assignments(bc):
+def _assignments(bc, scored_by):
+    """Clusters by the centroids ``bc``, with the cosine to each cluster's centroid in ``scored_by``."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if batch.empty:
                 continue
-            best, score = _assign(_stack(batch["vectors"]), bc.value)
+            x = _stack(batch["vectors"])
+            best, _ = _assign(x, bc.value)
+            own = scored_by.value[best]
+            score = np.einsum("ij,ij->i", x, own) / (np.linalg.norm(x, axis=1) * np.linalg.norm(own, axis=1))
             yield pd.DataFrame(
                 {KEY: batch[KEY], ID: batch[ID], "cluster": best.astype(np.int32), "score": score.astype(np.float64)}
             )
@@ -109,7 +114,9 @@ def spherical_kmeans(units: DataFrame, k: int = CLUSTERS, max_rounds: int = MAX_
         return units.select(KEY, ID, F.lit(0).alias("cluster"), F.lit(0.0).alias("score")).limit(0)
     centroids = _normalize_rows(np.array([np.asarray(r[0], dtype=np.float64) for r in seeds]))
     dims = centroids.shape[1]
+    assigned_by = centroids
     for _ in range(max_rounds):
+        assigned_by = centroids
         bc = spark.sparkContext.broadcast(centroids)
         updated = centroids.copy()
         # One row per cluster: at most k rows of dims doubles.
@@ -123,5 +130,6 @@ def spherical_kmeans(units: DataFrame, k: int = CLUSTERS, max_rounds: int = MAX_
         centroids = updated
         if not moved:
             break
-    bc = spark.sparkContext.broadcast(centroids)
-    return units.mapInPandas(_assignments(bc), f"{KEY} string, {ID} string, cluster int, score double")
+    # The last round's assignment, scored against the centroids it led to.
+    last, bc = spark.sparkContext.broadcast(assigned_by), spark.sparkContext.broadcast(centroids)
+    return units.mapInPandas(_assignments(last, bc), f"{KEY} string, {ID} string, cluster int, score double")

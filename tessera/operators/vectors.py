@@ -51,24 +51,29 @@ def query_is_valid(v, dimensions: int = vf.DIMENSIONS):
 
 
 def vector_top_k(
-    candidates: DataFrame, query: list[float] | None, k: int | None = None, category: str | None = None
+    candidates: DataFrame,
+    query: list[float] | None,
+    k: int | None = None,
+    category: str | None = None,
+    dimensions: int = vf.DIMENSIONS,
 ) -> DataFrame:
     """Exact cosine neighbours of one query vector among ``ok`` candidates.
 
-    ``category`` None searches all partition keys.  The query is one bounded
+    ``category`` None searches all partition keys.  A query that is not
+    ``dimensions`` finite numbers has no neighbours.  The query is one bounded
     vector, inlined as a literal, so scoring is a projection followed by a
     per-task top-k (``TakeOrderedAndProject``).
     """
     k = DEFAULT_K if k is None else k
     if category is not None:
         candidates = candidates.where(F.col(KEY) == F.lit(category))
-    if query is None or k <= 0:
+    if query is None or k <= 0 or len(query) != dimensions or None in query:
         return candidates.limit(0).select(
             F.lit(0).alias("rank"), KEY, ID, F.lit(0.0).alias("score")
         )
     # One JSON literal keeps the plan small; a literal per element would not.
     q = F.from_json(F.lit(json.dumps([float(x) for x in query])), "array<float>")
-    scored = candidates.where(query_is_valid(q, len(query))).withColumn(
+    scored = candidates.where(query_is_valid(q, dimensions)).withColumn(
         "score", F.try_divide(vf.dot(F.col("vectors"), q), F.col("norm") * vf.norm(q))
     )
     order = [F.col("score").desc(), F.col(ID).asc(), F.col(KEY).asc()]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,6 +36,25 @@ def new_table_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{label}-{uuid.uuid4().hex}"
 
 
+def complete_copy(spark: SparkSession, path: str) -> DataFrame | None:
+    """What ``written_once`` has completed under ``path``, if anything."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return spark.read.parquet(found[0].getPath().getParent().toString()) if found else None
+
+
+def written_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` under ``path`` unless a complete copy is there already, and read it.
+
+    Every attempt writes a folder of its own, and only one that carries Spark's
+    success marker is read, so a run that stopped midway leaves nothing behind
+    that a later one would trust.
+    """
+    if complete_copy(spark, path) is None:
+        df.write.parquet(f"{path}/{uuid.uuid4().hex}")
+    return complete_copy(spark, path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:

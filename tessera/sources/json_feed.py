@@ -111,9 +111,21 @@ def field_types_ok(v: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def parse_single(body: Column) -> Column:
+    """A text that is one JSON value, as VARIANT; null when it is none or when more text follows.
+
+    The parser stops after the first value.  Inside an array that ends with the
+    text's own hash, anything after that value either breaks the array or moves
+    the hash from its place.
+    """
+    mark = F.xxhash64(body).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.variant_get(pair, "$[0]", "variant"))
+
+
 def with_validation(feed: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_v`` (the parsed body) and ``reason`` (null for a valid line)."""
-    parsed = feed.withColumn("_v", F.try_parse_json(F.col(body)))
+    parsed = feed.withColumn("_v", parse_single(F.col(body)))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     id_t = _t(v, "id")
@@ -165,7 +177,7 @@ def quarantine_json_feed(feed: DataFrame) -> DataFrame:
 
 def feed_field_types(feed: DataFrame) -> DataFrame:
     """Top-level keys of object lines and the JSON types they arrive with."""
-    parsed = feed.select(F.try_parse_json(F.col("body")).alias("_v")).where(
+    parsed = feed.select(parse_single(F.col("body")).alias("_v")).where(
         F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     )
     entries = parsed.select(F.explode(F.col("_v").cast("map<string,variant>")).alias("field", "_value"))
