@@ -28,6 +28,8 @@ DOCS_PER_LANGUAGE = 1_000
 ORDER = 3
 #: Times a context must occur in the sample to have a node of its own.
 MIN_CONTEXT = 4
+#: Bytes scored in one go, so that memory does not follow the length of a text.
+SCORED_BYTES = 1 << 17
 
 _PAD = b"\0" * ORDER
 
@@ -49,14 +51,20 @@ class Model:
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits that each text takes under each language."""
         raw = [_PAD + t.lower().encode("utf-8", "replace") for t in texts]
-        s = self.symbol[np.frombuffer(b"".join(raw), dtype=np.uint8)]
+        data = np.frombuffer(b"".join(raw), dtype=np.uint8)
         n = int(self.symbol.max()) + 1
-        context = (s[:-3] * n + s[1:-2]) * n + s[2:-1]
-        bits = self.bits[self.node[context] * n + s[3:]]
         sizes = np.array([len(r) for r in raw])
         begin = np.cumsum(sizes) - sizes
-        running = np.concatenate((np.zeros((1, len(self.languages))), np.cumsum(bits, axis=0, dtype=np.float64)))
-        return running[begin + sizes - ORDER] - running[begin]
+        total = np.zeros((len(texts), len(self.languages)))
+        for at in range(0, len(data) - ORDER, SCORED_BYTES):
+            s = self.symbol[data[at : at + SCORED_BYTES + ORDER]]
+            context = (s[:-3] * n + s[1:-2]) * n + s[2:-1]
+            bits = self.bits[self.node[context] * n + s[3:]]
+            running = np.concatenate((np.zeros((1, len(self.languages))), np.cumsum(bits, axis=0, dtype=np.float64)))
+            # The part of each text that lies in this piece; the padding between texts counts for none.
+            first, last = (np.clip(edge - at, 0, len(bits)) for edge in (begin, begin + sizes - ORDER))
+            total += running[last] - running[first]
+        return total
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and the chance it has if all are equally likely before."""
@@ -111,10 +119,11 @@ def build_model(counts: pd.DataFrame) -> Model:
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, rows in batch.groupby("lang"):
-            raw = b"".join(_PAD + t.lower().encode("utf-8", "replace") for t in rows["text"])
-            b = np.frombuffer(raw, dtype=np.uint8).astype(np.int64)
-            gram, n = np.unique((b[:-3] << 24) | (b[1:-2] << 16) | (b[2:-1] << 8) | b[3:], return_counts=True)
-            yield pd.DataFrame({"lang": lang, "gram": gram, "n": n})
+            for _, chunk in in_chunks(rows["text"]):
+                raw = b"".join(_PAD + t.lower().encode("utf-8", "replace") for t in chunk)
+                b = np.frombuffer(raw, dtype=np.uint8).astype(np.uint32)
+                gram, n = np.unique((b[:-3] << 24) | (b[1:-2] << 16) | (b[2:-1] << 8) | b[3:], return_counts=True)
+                yield pd.DataFrame({"lang": lang, "gram": gram.astype(np.int64), "n": n})
 
 
 def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Model:

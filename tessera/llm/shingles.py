@@ -16,7 +16,7 @@ import numpy as np
 SHINGLE_WORDS = 5
 
 #: Bytes hashed in one go; longer texts get a buffer of their own.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
