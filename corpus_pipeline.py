@@ -13,38 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, exact_dedup, language_id, near_dedup, packing
+from tessera.llm.session import prepare
 from tessera.llm.storage import store
-from tessera.session import ship_library
 from tessera.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are in no language: empty ones and those without a letter."""
-    ship_library(spark)
+    prepare(spark)
     return language_id.keep_identified(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    ship_library(spark)
+    prepare(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicate texts."""
-    ship_library(spark)
+    prepare(spark)
     return near_dedup.keep_one_of_each(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    ship_library(spark)
+    prepare(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lay the documents out in training sequences, measured in UTF-8 bytes."""
-    ship_library(spark)
+    prepare(spark)
     return packing.pack(docs, F.octet_length("text"))
 
 

@@ -22,7 +22,8 @@ from tessera.llm import (
     token_records,
     web_archive,
 )
-from tessera.session import new_table_path, ship_library
+from tessera.llm.session import prepare
+from tessera.session import new_table_path
 from tessera.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -31,12 +32,12 @@ CAPTURE_DATE = "2026-01-01T00:00:00Z"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    ship_library(spark)
+    prepare(spark)
     return read_table(spark, data_dir, "documents")
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    ship_library(spark)
+    prepare(spark)
     return read_table(spark, data_dir, "pages")
 
 
