@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tessera.operators import feed_load, kmeans, vectors
+from tessera.operators import feed_load, kmeans, knn, vectors
 from tessera.operators.writes import late_write_report
 from tessera.session import complete_copy, written_once
 from tessera.sources.container import partition_by_key
@@ -81,3 +81,11 @@ def test_a_hot_key_is_written_by_many_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert parts > 16
+
+
+def test_candidates_meet_only_the_queries_of_their_own_key(spark):
+    rows = [(f"c{i % 4}", str(i), [1.0, float(i)], 1.0) for i in range(80)]
+    cands = spark.createDataFrame(rows, "categoryName string, id string, vectors array<float>, norm double")
+    queries = cands.select(F.col("categoryName").alias("_q"), F.col("id").alias("_qid"))
+    copies, _ = knn.route_blocks(cands, queries, "_q", candidate_block_rows=5, query_block_rows=10)
+    assert copies.count() == 80 * 2
