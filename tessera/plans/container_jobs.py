@@ -1,12 +1,18 @@
-"""Jobs that store the current catalog: hash-bucketed containers and JSON export."""
+"""Jobs that store the current catalog: hash-bucketed containers, other keys, vectors, JSON export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.export import read_json_lines, write_json_lines
-from tessera.plans.catalog_jobs import current_catalog_of
-from tessera.session import new_table_path
+from tessera.operators.rekey import PRODUCT_IDENTITY, ranked_by_product
+from tessera.operators.vector_sync import match_products, needs_embedding, sync_report
+from tessera.plans.catalog_jobs import catalog_export, current_catalog_of
+from tessera.plans.index_jobs import VECTOR_POLICY
+from tessera.plans.sql_fragments import CURRENT_CATALOG_CTE, PRODUCTS_REVIEWS_CTE
+from tessera.plans.vector_jobs import CURRENT_VECTORS_CTE, vector_docs
+from tessera.session import new_table_path, store
 from tessera.sources.container import ContainerSpec, create_container
 
 CATALOG_BUCKETS = 64
@@ -26,3 +32,62 @@ def export_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_table_path(spark, "catalog_json")
     write_json_lines(current_catalog_of(spark, data_dir), path)
     return read_json_lines(spark, path)
+
+
+def rekey_catalog_container(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Copy the current catalog into a new container partitioned by ``productId``.
+
+    A hot category then spreads over its products, each still beside its
+    reviews.  Documents that lose their new identity to another one go to
+    ``displaced`` beside the container.  Returns the stored documents, each
+    with the number of documents that met in its identity.
+    """
+    path = path or new_table_path(spark, "rekeyed_catalog")
+    current = current_catalog_of(spark, data_dir)
+    ranked = store(ranked_by_product(current), "ranked_by_product")
+    spec = ContainerSpec(partition_key="productId", buckets=CATALOG_BUCKETS, schema_json=current.schema.json())
+    container = create_container(spark, f"{path}/container", spec)
+    container.write_load(ranked.where("place = 1"), "rekeyed")
+    ranked.where("place > 1").select(*current.columns).write.mode("overwrite").parquet(f"{path}/displaced")
+    displaced = spark.read.parquet(f"{path}/displaced").groupBy(*PRODUCT_IDENTITY).agg(F.count("*").alias("others"))
+    displaced = displaced.withColumnsRenamed({"productId": "_product", "id": "_id"})
+    same = F.col("productId").eqNullSafe(F.col("_product")) & (F.col("id") == F.col("_id"))
+    return container.scan().join(displaced, same, "left").select(
+        *PRODUCT_IDENTITY, "categoryName", "docType", "_etag", "_ts", (F.coalesce("others", F.lit(0)) + 1).alias("merged")
+    )
+
+
+REKEY_CATALOG_CONTAINER_SQL = f"""WITH {CURRENT_CATALOG_CTE},
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY productId, id) AS merged, row_number() OVER (PARTITION BY productId, id
+        ORDER BY _ts DESC NULLS LAST, _etag DESC NULLS LAST, categoryName NULLS FIRST) AS place
+    FROM cur)
+SELECT productId, id, categoryName, docType, _etag, _ts, merged FROM ranked WHERE place = 1"""
+
+
+def sync_vector_container(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Bring the vector container in step with the catalog, in a new container.
+
+    Beside it, ``to_embed`` lists the products that need an embedding and
+    ``removed`` keeps the vector documents whose product is gone.  Returns one
+    row per product with the state of its vector.
+    """
+    path = path or new_table_path(spark, "synced_vectors")
+    catalog, vectors = catalog_export(spark, data_dir), vector_docs(spark, data_dir)
+    matched = store(match_products(catalog, vectors), "matched_products")
+    products = matched.where("product IS NOT NULL")
+    schema = catalog.schema.add(vectors.schema["vectors"])
+    spec = ContainerSpec(schema_json=schema.json(), vector_policy=dict(VECTOR_POLICY))
+    container = create_container(spark, f"{path}/container", spec)
+    container.write_load(products.select("product.*", "match.vectors"), "synced")
+    embed = products.where(needs_embedding()).select("product.categoryName", "product.id", "product.name", "product.description")
+    embed.write.mode("overwrite").parquet(f"{path}/to_embed")
+    matched.where("product IS NULL").select("match.*").write.mode("overwrite").parquet(f"{path}/removed")
+    return sync_report(products)
+
+
+SYNC_VECTOR_CONTAINER_SQL = f"""WITH {PRODUCTS_REVIEWS_CTE}, {CURRENT_VECTORS_CTE}
+SELECT p.categoryName, p.id, p.currentPrice, p._etag, p._ts, coalesce(v.status, 'absent') AS vector_status,
+       CASE WHEN v.id IS NOT NULL
+            THEN p.name IS DISTINCT FROM v.name OR p.description IS DISTINCT FROM v.description END AS text_changed
+FROM products p LEFT JOIN vs v ON v.id = p.id AND v.categoryName IS NOT DISTINCT FROM p.categoryName"""

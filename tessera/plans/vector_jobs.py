@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import vector_search as vs
 from tessera.operators import vectors as vec
 from tessera.plans.catalog_jobs import catalog_export
-from tessera.plans.sql_fragments import CURRENT_CATALOG_CTE
+from tessera.plans.sql_fragments import CURRENT_CATALOG_CTE, PRODUCTS_REVIEWS_CTE
 from tessera.sources.tables import VECTOR_DOCS, VECTOR_QUERIES, read_table
 
 
@@ -176,3 +176,45 @@ SELECT v.categoryName, v.id,
 FROM cv v LEFT JOIN p ON p.categoryName IS NOT DISTINCT FROM v.categoryName AND p.id = v.id"""
 
 
+def group_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of listings whose embeddings are nearly identical."""
+    return vs.group_duplicate_listings(near_duplicate_vectors(spark, data_dir))
+
+
+GROUP_DUPLICATE_LISTINGS_SQL = f"""WITH RECURSIVE pairs AS ({NEAR_DUPLICATE_VECTORS_SQL}),
+links AS (
+    SELECT id_a AS id, category_a AS cat, id_b AS to_id, category_b AS to_cat FROM pairs
+    UNION SELECT id_b, category_b, id_a, category_a FROM pairs),
+reached AS (
+    SELECT id, cat, id AS to_id, cat AS to_cat FROM links
+    UNION
+    SELECT r.id, r.cat, l.to_id, l.to_cat
+    FROM reached r JOIN links l ON r.to_id = l.id AND r.to_cat IS NOT DISTINCT FROM l.cat)
+SELECT cat AS categoryName, id, to_id AS group_id, to_cat AS group_category, group_size
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, cat ORDER BY to_id, to_cat NULLS FIRST) AS place,
+           count(*) OVER (PARTITION BY id, cat) AS group_size
+    FROM reached)
+WHERE place = 1"""
+
+
+def semantic_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged vector query answered with products that can be bought now."""
+    return vs.semantic_product_search(
+        vector_docs(spark, data_dir), vector_queries(spark, data_dir), catalog_export(spark, data_dir)
+    )
+
+
+SEMANTIC_PRODUCT_SEARCH_SQL = f"""WITH {PRODUCTS_REVIEWS_CTE}, {QUERY_SCORES_CTE},
+stocked AS (
+    SELECT s.query_id, s.k, s.categoryName, s.id, s.score, p.name, p.currentPrice, p.inventory,
+           row_number() OVER (PARTITION BY query_id ORDER BY score DESC, s.id, s.categoryName NULLS FIRST) AS rank
+    FROM scored s JOIN products p ON p.id = s.id AND p.categoryName IS NOT DISTINCT FROM s.categoryName
+    WHERE p.inventory > 0),
+rated AS (
+    SELECT categoryName, productId, count(*) AS n, avg(stars) FILTER (stars BETWEEN 1 AND 5) AS mean_stars
+    FROM reviews GROUP BY ALL)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, s.categoryName, s.id, score, name, currentPrice, inventory,
+       coalesce(n, 0) AS review_count, mean_stars
+FROM stocked s LEFT JOIN rated r ON r.productId = s.id AND r.categoryName IS NOT DISTINCT FROM s.categoryName
+WHERE rank <= k"""

@@ -36,11 +36,27 @@ def new_table_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{label}-{uuid.uuid4().hex}"
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a new Parquet table and return a reader of it.
+
+    A lost executor then costs no recomputation, and all readers see the same rows.
+    """
+    path = new_table_path(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write ran to its end, by Spark's success marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def complete_copy(spark: SparkSession, path: str) -> DataFrame | None:
     """What ``written_once`` has completed under ``path``, if anything."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
-    return spark.read.parquet(found[0].getPath().getParent().toString()) if found else None
+    found = finished_folders(spark, f"{path}/*")
+    return spark.read.parquet(found[0]) if found else None
 
 
 def written_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
