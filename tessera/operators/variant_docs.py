@@ -8,12 +8,18 @@ JSON types too: the text ``"12"`` never equals the number 12.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import json_types as jt
+from tessera.functions.identity import ID, IDENTITY, KEY
+from tessera.operators.catalog import PRODUCT_FIELDS
+from tessera.operators.lww import latest_per_key
+from tessera.operators.query import PRODUCT
+from tessera.operators.topn import top_n_per_group
+from tessera.sources.json_feed import parse_single
 
 DOC = "doc"
 
@@ -65,3 +71,51 @@ def strip_system_properties(df: DataFrame, doc: str = DOC) -> DataFrame:
 def to_json_documents(df: DataFrame, doc: str = DOC) -> DataFrame:
     """JSON text of every document."""
     return df.select(F.to_json(F.col(doc)).alias("doc"))
+
+
+def _text(doc: Column, name: str) -> Column:
+    """A field's value if it is text, else null."""
+    value = field(doc, name)
+    return F.when(jt.is_string(F.schema_of_variant(value)), F.try_variant_get(value, "$", "string"))
+
+
+def feed_documents(feed: DataFrame) -> DataFrame:
+    """``categoryName, id, doc``: the earliest feed line of every identity, kept as sent.
+
+    Lines that are not one JSON object with a text category and a non-empty text id are left out.
+    """
+    doc = F.col(DOC)
+    parsed = feed.withColumn(DOC, parse_single(F.col("body"))).where(F.schema_of_variant(doc).startswith("OBJECT"))
+    named = parsed.withColumns({KEY: _text(doc, KEY), ID: _text(doc, ID)}).where((F.col(ID) != "") & F.col(KEY).isNotNull())
+    return latest_per_key(named, IDENTITY, [F.col(c) for c in ("received_at", "source_file", "line_no")]).select(*IDENTITY, DOC)
+
+
+def _returned(hits: DataFrame, rank: Column, keep: Callable[[Column], Column]) -> DataFrame:
+    """Each hit as JSON with the top-level fields that ``keep`` accepts, and their names."""
+    kept = F.map_filter(F.col(DOC).cast("map<string,variant>"), lambda k, v: keep(k))
+    return hits.select(*IDENTITY, rank.cast("int").alias("rank"), kept.alias("_kept")).select(
+        *IDENTITY, "rank",
+        F.sort_array(F.map_keys("_kept")).alias("fields"),
+        F.sort_array(F.map_keys(F.map_filter("_kept", lambda k, v: F.is_variant_null(v)))).alias("null_fields"),
+        F.to_json(F.to_variant_object("_kept")).alias(DOC),
+    )
+
+
+def search_products(docs: DataFrame, category_name: str | None = None, limit: int = 5) -> DataFrame:
+    """The ``limit`` most expensive products of a category, or of each one; prices that are no numbers come last."""
+    if category_name is not None:
+        docs = docs.where(F.col(KEY) == category_name)
+    price = field(F.col(DOC), "currentPrice")
+    number = F.when(jt.is_number(F.schema_of_variant(price)), F.try_variant_get(price, "$", "double"))
+    products = docs.where(_text(F.col(DOC), "docType") == PRODUCT).withColumn("_price", number)
+    ranked = top_n_per_group(products, [KEY], [F.col("_price").desc_nulls_last(), F.col(ID).asc()], limit)
+    return _returned(ranked, F.col("rank"), lambda name: name.isin(PRODUCT_FIELDS))
+
+
+def search_products_and_reviews(docs: DataFrame, category_name: str | None = None, product_id: str | None = None) -> DataFrame:
+    """Documents of one category and product id, or all that have both, without ``_`` fields."""
+    if category_name is not None:
+        docs = docs.where(F.col(KEY) == category_name)
+    product = _text(F.col(DOC), "productId")
+    hits = docs.where(product.isNotNull() if product_id is None else product == product_id)
+    return _returned(hits, F.lit(None), lambda name: ~name.startswith("_"))

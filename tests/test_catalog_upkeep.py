@@ -1,10 +1,15 @@
-"""Jobs that keep stored catalogs in order: compaction, new keys, synced vectors, listing groups."""
+"""Jobs that keep stored catalogs in order, and queries over documents kept as sent."""
+
+import json
+from datetime import datetime
 
 import pytest
 
+from tessera.operators import variant_docs
 from tessera.operators.vector_search import group_duplicate_listings
-from tessera.plans import container_jobs, stream_jobs, vector_jobs, write_jobs
-from tessera.sources.container import scan_container
+from tessera.plans import container_jobs, feed_jobs, stream_jobs, vector_jobs, write_jobs
+from tessera.plans.index_jobs import vector_container_spec
+from tessera.sources.container import create_container, scan_container
 from tessera.streaming import jobs
 from tests.oracle import assert_matches_sql, normalized
 
@@ -36,8 +41,6 @@ WRITE = "lsn long, writeRegion string, categoryName string, id string, docType s
 
 def test_late_writes_after_a_compaction_are_judged_alike(spark, tmp_path):
     """Batches arrive as made-up files; a half-written base is left behind in between."""
-    from datetime import datetime
-
     def write(lsn, key, ts, name):
         return (lsn, "west", "c", key, "product", key, name, 1.0, 1, None, f"e{lsn}", ts, datetime(2026, 1, 1))
 
@@ -63,3 +66,55 @@ def test_synced_container_holds_every_product_once(spark, sf0001, tmp_path):
     assert normalized(stored.select("categoryName", "id").collect()) == normalized(report.select("categoryName", "id").collect())
     todo = report.where("vector_status <> 'ok' or text_changed").count()
     assert spark.read.parquet(str(tmp_path / "to_embed")).count() == todo
+
+
+def test_documents_kept_as_sent_tell_missing_from_null(spark):
+    """The feed lines are made up, some with fields of the wrong type."""
+    spark.conf.set(feed_jobs.DUPLICATE_KEYS_CONF, "true")
+    bodies = [
+        '{"id":"a","categoryName":"c","docType":"product","productId":"a","currentPrice":"9","name":null,"_ts":1}',
+        '{"id":"b","categoryName":"c","docType":"product","productId":5,"currentPrice":2,"currentPrice":3.5}',
+        '{"id":"d","categoryName":"c","docType":"product","currentPrice":7,"Name":"x"}',
+        '{"id":"a","categoryName":"c","docType":"review","productId":"a"}',
+        '{"id":"e","categoryName":null,"docType":"product"}',
+        '{"id":"f","categoryName":"c"} {}',
+        '{"id":"","categoryName":"c"}',
+    ]
+    feed = spark.createDataFrame(
+        [("f", i, datetime(2026, 1, 1), b) for i, b in enumerate(bodies)],
+        "source_file string, line_no int, received_at timestamp, body string",
+    )
+    docs = variant_docs.feed_documents(feed)
+    got = [(r.rank, r.id, r.null_fields, json.loads(r.doc)) for r in variant_docs.search_products(docs).orderBy("rank").collect()]
+    assert got == [
+        (1, "d", [], {"categoryName": "c", "currentPrice": 7}),
+        (2, "b", [], {"categoryName": "c", "currentPrice": 3.5}),
+        (3, "a", ["name"], {"categoryName": "c", "currentPrice": "9", "name": None}),
+    ]
+    assert [r.id for r in variant_docs.search_products(docs, "c", 1).collect()] == ["d"]
+    (hit,) = variant_docs.search_products_and_reviews(docs, "c", "a").collect()
+    assert (hit.id, hit.rank, hit.fields) == (
+        "a", None, ["categoryName", "currentPrice", "docType", "id", "name", "productId"]
+    )
+
+
+def test_catalog_queries_over_the_whole_feed(spark, sf0001):
+    found = feed_jobs.variant_catalog_queries(spark, sf0001)
+    assert found.columns == ["query", "categoryName", "id", "rank", "fields", "null_fields", "doc"]
+    assert {r.query for r in found.select("query").distinct().collect()} == {"search_products", "search_products_and_reviews"}
+
+
+def test_insert_stream_keeps_first_versions_over_restarts(spark, sf0001, tmp_path):
+    """The table arrives in three files, in time order."""
+    docs = spark.read.parquet(f"{sf0001}/vector_docs.parquet")
+    cuts = docs.approxQuantile("_ts", [0.3, 0.6], 0.0)
+    parts = [f"_ts is null or _ts < {cuts[0]}", f"_ts >= {cuts[0]} and _ts < {cuts[1]}", f"_ts >= {cuts[1]}"]
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    container = create_container(spark, f"{work}/container", vector_container_spec(docs.schema))
+    for part in parts:
+        docs.where(part).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(docs.schema).parquet(source)
+        found = jobs.insert_documents_stream(spark, stream, container, work)
+    assert_matches_sql(found, sf0001, stream_jobs.STREAM_INSERT_DOCUMENTS_SQL)
+    report = {r.status: r.n for r in jobs.insert_stream_report(spark, work).collect()}
+    assert sum(report.values()) == docs.count() and report["inserted"] == found.count()
