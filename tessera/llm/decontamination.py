@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.key_filter import KeyFilter, key_filter, not_listed
 from tessera.llm.shingles import Words, hash_words, in_chunks, mix, word_shingles
-from tessera.llm.storage import store
+from tessera.session import store
 
 CONTAINMENT = 0.8
 HASHES = 48
@@ -69,7 +69,7 @@ def item_signatures(items: DataFrame) -> DataFrame:
                     yield pd.DataFrame(
                         {"item_id": [batch["item_id"].iloc[first + i]], "block": [block],
                          "shingles": [own.view(np.int64)], "keys": [np.array(keys).view(np.int64)]}
-                    )
+                    )
 
     kind = items.schema["item_id"].dataType.simpleString()
     return items.select("item_id", "text").mapInPandas(
@@ -130,7 +130,7 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
                         {"doc_id": [batch["doc_id"].iloc[first + text] for text, _, _ in near],
                          "keys": [np.unique(keys).view(np.int64) for keys in near.values()],
                          "window": [found.hashes[begin:end].view(np.int64) for _, begin, end in near]}
-                    )
+                    )
 
     windows = docs.select("doc_id", "text").mapInPandas(search, f"doc_id {kind}, keys array<long>, window array<long>")
     candidates = windows.select("doc_id", "window", F.explode("keys").alias("key")).join(

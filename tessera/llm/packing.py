@@ -89,7 +89,7 @@ def pack(docs: DataFrame, length: Column, permitted: tuple[int, ...] = SEQUENCE_
     total = F.coalesce(length, F.lit(0)).cast("long") + 1
     pieces = docs.select("doc_id", total.alias("total")).select(
         "doc_id", "total", F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(longest).cast("long"))).alias("start")
-    ).select("doc_id", "start", F.least(F.col("total") - F.col("start"), F.lit(longest)).cast("long").alias("length"))
+    ).select("doc_id", "start", F.least(F.col("total") - F.col("start"), F.lit(longest)).cast("long").alias("length"))
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
     kind = docs.schema["doc_id"].dataType.simpleString()
 

@@ -52,7 +52,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     hits = docs.where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id", F.coalesce("source", F.lit("")).alias("source"),
         F.regexp_extract_all("text", pattern, F.lit(0)).alias("tokens"), F.split("text", CANDIDATE, -1).alias("pieces"),
-    )
+    )
     starts = F.expr(
         "aggregate(zip_with(tokens, slice(pieces, 1, size(tokens)), (t, p) -> struct(char_length(p) AS gap, char_length(t) AS n)),"
         " struct(0 AS at, cast(array() AS array<int>) AS list),"
@@ -64,7 +64,7 @@ def candidates(docs: DataFrame) -> DataFrame:
         "doc_id", "source", F.get("starts", F.col("i")).alias("start"), "token",
         near(F.expr("right(get(pieces, i), 40)"), r"([A-Za-z]+)[^A-Za-z]*$").alias("before"),
         near(F.expr("left(get(pieces, i + 1), 40)"), r"^[^A-Za-z]*([A-Za-z]+)").alias("after"),
-    )
+    )
 
 
 def _switches(token: Column, *kinds: str) -> Column:

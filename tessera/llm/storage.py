@@ -1,9 +1,4 @@
-"""Tables and files that a job keeps on the cluster's shared storage.
-
-Intermediate results that are read several times are written once, under the
-folder that ``spark.checkpoint.dir`` names, so a lost executor costs no
-recomputation and every task reads the same rows.
-"""
+"""Files that tasks write on the cluster's shared storage."""
 
 from __future__ import annotations
 
@@ -13,17 +8,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import NativeFile, fs
-from pyspark.sql import DataFrame
-
-from tessera.session import new_table_path
-
-
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet and return a reader of the written table."""
-    spark = df.sparkSession
-    path = new_table_path(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:

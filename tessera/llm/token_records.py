@@ -142,7 +142,7 @@ def write_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int)
                         {"file": name, "doc_id": batch["doc_id"], "offset": offset + length.cumsum() - length,
                          "length": length, "first_token": tokens + n.cumsum() - n, "n_tokens": n}
                     )
-                )
+                )
                 offset += int(length.sum())
                 tokens += int(n.sum())
         yield from index  # only once the file is in place

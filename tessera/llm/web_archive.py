@@ -137,7 +137,7 @@ def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 begin = {
                     n.removeprefix("archive/"): zip_members.data_offset(source, m)
                     for n, m in stored.items() if n.startswith("archive/")
-                }
+                }
                 for n, m in stored.items():
                     if n.startswith("indexes/") and m.size:
                         lines = source.read_at(m.size, zip_members.data_offset(source, m)).decode().split("\n")
@@ -145,7 +145,7 @@ def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         yield pd.DataFrame(
                             {"package": name, "offset": [begin[e["filename"]] + int(e["offset"]) for e in entries],
                              "length": [int(e["length"]) for e in entries]}
-                        )
+                        )
 
 
 def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -25,8 +25,8 @@ from tessera.llm import (
     web_archive,
     zip_members,
 )
-from tessera.llm.components import components
 from tessera.llm.storage import file_system
+from tessera.operators.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, bucket string"
 
@@ -63,7 +63,7 @@ def test_exact_copies(spark):
     for heavy in (1, 100):
         got = exact_dedup.find_copies(docs, heavy).collect()
         assert sorted((r.doc_id, r.keep_id, r.group_size) for r in got) == [
-            (1, 2, 2), (2, 2, 2), (3, 3, 1), (4, 4, 1), (5, 6, 2), (6, 6, 2), (7, 7, 2), (7, 7, 2)]
+            (1, 2, 2), (2, 2, 2), (3, 3, 1), (4, 4, 1), (5, 6, 2), (6, 6, 2), (7, 7, 2), (7, 7, 2)]
         assert sorted(r.doc_id for r in got if r.kept) == [2, 3, 4, 6, 7]
         assert sorted(r.doc_id for r in exact_dedup.drop_copies(docs, heavy).collect()) == [2, 3, 4, 6, 7]
 
@@ -97,7 +97,7 @@ def test_web_archive_round_trip(spark, tmp_path):
     names = web_archive.write_packages(rows, str(tmp_path / "w"), "2026-01-01T00:00:00Z")
     got = {r.page_id: r for r in web_archive.read_packages(names).collect()}
     assert {k: (r.record_type, r.refers_to, r.payload_bytes) for k, r in got.items()} == {
-        1: ("revisit", 2, 4), 2: ("response", None, 4), 3: ("revisit", 4, 0), 4: ("response", None, 0), None: ("response", None, 2)}
+        1: ("revisit", 2, 4), 2: ("response", None, 4), 3: ("revisit", 4, 0), 4: ("response", None, 0), None: ("response", None, 2)}
     assert bytes(got[None].payload).decode() == "é"
 
 
@@ -118,7 +118,7 @@ def test_page_text(spark):
     rows = pages(
         spark, (1, "http://h/x/1", "<div>Top</div><p>One</p><div>End</div>"), (2, "http://h/x/2", "<div>Top</div><p>Two</p><div>End</div>"),
         (3, "http://other/x/2", "<div>Top</div>"), (4, None, None), (5, "http://h/x/9", article),
-    )
+    )
     got = {r.page_id: r.text for r in page_text.extract_text(rows).collect()}
     assert got == {1: "One", 2: "Two", 3: "Top", 4: "", 5: "T & t\na b cd"}
 
