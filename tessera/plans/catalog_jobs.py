@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import catalog as cat
 from tessera.plans.sql_fragments import CURRENT_CATALOG_CTE, PRODUCTS_REVIEWS_CTE
 from tessera.session import new_table_path
+from tessera.sources.container import open_container
 from tessera.sources.tables import CATALOG_DOCS, read_table
 
 HOT_CATEGORY = "Electronics, Headphones"
@@ -37,9 +38,25 @@ def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_CATALOG_SQL = f"WITH {CURRENT_CATALOG_CTE} SELECT * FROM cur"
 
 
-def search_products(spark: SparkSession, data_dir: str, category_name: str = HOT_CATEGORY, limit: int = 5) -> DataFrame:
-    """Most expensive products of one category (default: the hot category, top 5)."""
-    return cat.search_products(current_catalog_of(spark, data_dir), category_name, limit)
+def _category(spark: SparkSession, data_dir: str, category_name: str, container_path: str | None) -> DataFrame:
+    """Current documents of one category, from the export or from a container's bucket for it."""
+    if container_path is None:
+        return current_catalog_of(spark, data_dir).where(F.col("categoryName") == category_name)
+    return cat.current_catalog(open_container(spark, container_path).scan_partition(category_name))
+
+
+def search_products(
+    spark: SparkSession,
+    data_dir: str,
+    category_name: str = HOT_CATEGORY,
+    limit: int = 5,
+    container_path: str | None = None,
+) -> DataFrame:
+    """Most expensive products of one category (default: the hot category, top 5).
+
+    With a catalog container, only the files of the category's bucket are read.
+    """
+    return cat.search_products(_category(spark, data_dir, category_name, container_path), category_name, limit)
 
 
 SEARCH_PRODUCTS_SQL = f"""WITH {PRODUCTS_REVIEWS_CTE},
@@ -51,13 +68,16 @@ FROM ranked WHERE rank <= 5"""
 
 
 def search_products_and_reviews(
-    spark: SparkSession, data_dir: str, category_name: str = HOT_CATEGORY, product_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    category_name: str = HOT_CATEGORY,
+    product_id: str | None = None,
+    container_path: str | None = None,
 ) -> DataFrame:
     """A product and all its reviews; by default the hot category's top product."""
-    current = current_catalog_of(spark, data_dir)
+    current = _category(spark, data_dir, category_name, container_path)
     if product_id is None:
-        top = cat.products_of(current.where(F.col("categoryName") == category_name))
-        first = top.orderBy(*cat.price_order()).select("id").first()
+        first = cat.products_of(current).orderBy(*cat.price_order()).select("id").first()
         product_id = first["id"] if first else None
     return cat.search_products_and_reviews(current, category_name, product_id)
 

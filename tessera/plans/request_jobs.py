@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import requests as rq
 from tessera.plans.catalog_jobs import current_catalog_of
 from tessera.plans.sql_fragments import PRODUCTS_REVIEWS_CTE
+from tessera.session import new_table_path
 from tessera.sources.tables import QUERY_REQUESTS, read_table
 
 
@@ -14,9 +15,11 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, QUERY_REQUESTS)
 
 
-def answer_search_products_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers to every logged search_products call (rejections are in ``unanswered_search_requests``)."""
-    return rq.answer_search_products_requests(_requests(spark, data_dir), current_catalog_of(spark, data_dir)).rows
+def answer_search_products_requests(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """Answers to every logged search_products call; rejected calls are written apart with their reason."""
+    answers = rq.answer_search_products_requests(_requests(spark, data_dir), current_catalog_of(spark, data_dir))
+    answers.rejected.write.parquet(rejected_path or new_table_path(spark, "rejected_search_requests"))
+    return answers.rows
 
 
 SP_REQUESTS_CTE = """

@@ -7,9 +7,9 @@ import pytest
 
 from tessera.operators import variant_docs
 from tessera.operators.vector_search import group_duplicate_listings
-from tessera.plans import container_jobs, feed_jobs, stream_jobs, vector_jobs, write_jobs
+from tessera.plans import catalog_jobs, container_jobs, feed_jobs, request_jobs, stream_jobs, vector_jobs, write_jobs
 from tessera.plans.index_jobs import vector_container_spec
-from tessera.sources.container import create_container, scan_container
+from tessera.sources.container import ContainerSpec, create_container, scan_container
 from tessera.streaming import jobs
 from tests.oracle import assert_matches_sql, normalized
 
@@ -118,3 +118,33 @@ def test_insert_stream_keeps_first_versions_over_restarts(spark, sf0001, tmp_pat
     assert_matches_sql(found, sf0001, stream_jobs.STREAM_INSERT_DOCUMENTS_SQL)
     report = {r.status: r.n for r in jobs.insert_stream_report(spark, work).collect()}
     assert sum(report.values()) == docs.count() and report["inserted"] == found.count()
+
+
+def test_category_queries_read_one_bucket_of_a_container(spark, sf0001, tmp_path):
+    docs = catalog_jobs.catalog_export(spark, sf0001)
+    container = create_container(spark, str(tmp_path), ContainerSpec(schema_json=docs.schema.json()))
+    container.write_load(docs, "export")
+    for job in (catalog_jobs.search_products, catalog_jobs.search_products_and_reviews):
+        stored = job(spark, sf0001, container_path=str(tmp_path))
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        assert "isnotnull(_bucket" in plan[plan.index("PartitionFilters") :].split("]")[0]
+        assert normalized(stored.collect()) == normalized(job(spark, sf0001).collect())
+
+
+def test_first_load_runs_again_after_a_stop_and_only_then(spark, tmp_path):
+    rows = spark.createDataFrame([("c", str(i)) for i in range(9)], "categoryName string, id string")
+    container = create_container(spark, str(tmp_path), ContainerSpec(schema_json=rows.schema.json()))
+    container.write_load(rows.limit(3), "export")  # a load that stopped midway
+    container.load_first("export", lambda: container.write_load(rows, "export"))
+    assert container.scan().count() == 9
+    container.load_first("export", lambda: container.write_load(rows.limit(1), "export"))
+    assert container.scan().count() == 9
+
+
+def test_rejected_requests_are_written_with_their_reason(spark, sf001, tmp_path):
+    request_jobs.answer_search_products_requests(spark, sf001, str(tmp_path / "rejected"))
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    requests = spark.read.parquet(f"{sf001}/query_requests.parquet")
+    negative = requests.where("queryName = 'search_products' and limitN < 0").select("request_id").distinct()
+    assert rejected.count() == negative.count()
+    assert {r.reason for r in rejected.collect()} <= {"negative_limit"}
