@@ -167,6 +167,33 @@ def test_near_copies(spark):
     assert got == {i: 1 if i <= len(near) else last + 3 if i == last + 4 else i for i in range(1, last + 5)}
 
 
+def test_copies_that_resemble_only_their_original(spark):
+    rng = random.Random(14)
+    base = words(rng, 300).split()
+    family = [" ".join(base)]
+    for _ in range(80):
+        copy = list(base)
+        for at in range(rng.randrange(5, 60), 290, 65):
+            copy[at] = words(rng, 1, 10**9)
+        family.append(" ".join(copy))
+    docs = documents(spark, *family, *(words(rng, 200) for _ in range(40)))
+    got = {r.doc_id: r.class_id for r in near_dedup.near_copies(docs).collect()}
+    assert got == {i: 1 if i <= len(family) else i for i in range(1, len(family) + 41)}
+
+
+@pytest.mark.parametrize("block", [4, 500])
+def test_members_of_a_bucket_meet_in_some_block(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    rng = random.Random(15)
+    twins = [words(rng, 50) for _ in range(15)]
+    docs = documents(spark, *twins, *twins)
+    members = spark.createDataFrame([(7, i, 0, 31) for i in range(1, 31)], "bucket long, node long, leader long, n long")
+    classes = spark.createDataFrame([], "node long, component long")
+    profiles = near_dedup._profiles(docs)
+    links = near_dedup.remaining_links(members, classes, profiles, near_dedup.idf_weights(docs)).distinct().collect()
+    assert {(min(r), max(r)) for r in links} == {(i, i + 15) for i in range(1, 16)}
+
+
 def test_weighted_samples_agree_as_often_as_texts_are_similar():
     rng = random.Random(5)
     a = words(rng, 2_000).split()
