@@ -6,11 +6,13 @@ word shingles, each partition reaching up to twice the size of the one before.
 For every partition a document is read in windows half as long again as its
 largest item, overlapping so that each run of that length lies inside one window;
 an item found there shares at least a quarter of the united shingles.  Any equal
-MinHash value makes window and item candidates, and the exact share of the item's
-shingles that the window holds decides.
+MinHash value makes the window's document and the item candidates, and the exact
+share of the item's shingles found anywhere in the document decides, so an item
+counts in full when other text is put between its parts.
 
 A Bloom filter of the items' MinHash values, of bounded size, keeps all other
-windows from leaving the task that read them; it only ever lets through too much.
+documents from leaving the task that read them, and one of the items' shingles
+does so for the rest of a candidate; both only ever let through too much.
 
 Defined results for odd rows: null and empty texts hold nothing; an item of fewer
 than five words has no shingle and is never found; repeated rows give one result
@@ -77,8 +79,8 @@ def item_signatures(items: DataFrame) -> DataFrame:
     )
 
 
-def _windows(found: Words, blocks: list[int], keys: KeyFilter) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """``text, begin, end, key`` of every window with a key that passes the filter."""
+def _windows(found: Words, blocks: list[int], keys: KeyFilter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``text, key`` of the windows with a key that passes the filter."""
     count = np.diff(found.first)
     levels = []  # for each block length: blocks per text, and where each begins in the level below
     size, below, pieces = 1, found.first, count
@@ -90,23 +92,21 @@ def _windows(found: Words, blocks: list[int], keys: KeyFilter) -> Iterator[tuple
         text = np.repeat(np.arange(len(count)), number)
         inside = np.arange(first[-1]) - first[text]
         last = first[text + 1] - 1
-        levels.append((size, below[text] + inside * step, text, inside, last))
+        levels.append((size, below[text] + inside * step, text, last))
         below, pieces = first, number
     if not len(found.hashes):
         return
     for k in range(HASHES):
         lowest = _signature(found.hashes, k)
-        for size, starts, text, inside, last in levels:
+        for size, starts, text, last in levels:
             lowest = np.minimum.reduceat(lowest, starts)
             if size in blocks:
                 at = np.arange(len(lowest))
                 window = np.minimum(lowest, lowest[np.minimum(at + 1, last)])
                 window = np.minimum(window, lowest[np.minimum(at + 2, last)])
                 key = _keys(window, k, size)
-                for w in keys.find(key):
-                    t = text[w]
-                    begin = int(found.first[t] + inside[w] * size)
-                    yield int(t), begin, min(begin + 3 * size, int(found.first[t + 1])), key[w]
+                passed = keys.find(key)
+                yield text[passed], key[passed]
 
 
 def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -116,27 +116,30 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
     shared = docs.sparkSession.sparkContext.broadcast(
         key_filter(signatures.select(F.explode("keys")), FILTER_BITS_PER_KEY)
     )
+    of_items = docs.sparkSession.sparkContext.broadcast(key_filter(signatures.select(F.explode("shingles"))))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, chunk in in_chunks(batch["text"].tolist() if blocks else []):
                 found = word_shingles(hash_words(chunk), short=False)
-                near: dict[tuple[int, int, int], list[np.uint64]] = {}
-                for text, begin, end, key in _windows(found, blocks, shared.value):
-                    near.setdefault((text, begin, end), []).append(key)
-                if near:
+                near: dict[int, set[np.uint64]] = {}
+                for texts, keys in _windows(found, blocks, shared.value):
+                    for text, key in zip(texts.tolist(), keys):
+                        near.setdefault(text, set()).add(key)
+                for text, keys in near.items():
+                    own = found.hashes[found.first[text] : found.first[text + 1]]
+                    held = np.unique(own[of_items.value.find(own)])
                     yield pd.DataFrame(
-                        {"doc_id": [batch["doc_id"].iloc[first + text] for text, _, _ in near],
-                         "keys": [np.unique(keys).view(np.int64) for keys in near.values()],
-                         "window": [found.hashes[begin:end].view(np.int64) for _, begin, end in near]}
+                        {"doc_id": [batch["doc_id"].iloc[first + text]],
+                         "keys": [np.array(list(keys)).view(np.int64)], "held": [held.view(np.int64)]}
                     )
 
-    windows = docs.select("doc_id", "text").mapInPandas(search, f"doc_id {kind}, keys array<long>, window array<long>")
-    candidates = windows.select("doc_id", "window", F.explode("keys").alias("key")).join(
+    near = docs.select("doc_id", "text").mapInPandas(search, f"doc_id {kind}, keys array<long>, held array<long>")
+    candidates = near.select("doc_id", "held", F.explode("keys").alias("key")).join(
         signatures.select("item_id", "shingles", F.explode("keys").alias("key")), "key"
     )
-    share = F.size(F.array_intersect("shingles", "window")) / F.size("shingles")
+    share = F.size(F.array_intersect("shingles", "held")) / F.size("shingles")
     return (
         candidates.select("doc_id", "item_id", share.alias("containment"))
         .where(F.col("containment") >= containment)

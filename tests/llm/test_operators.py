@@ -232,6 +232,18 @@ def test_benchmark_items_against_whole_shingle_sets(spark):
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_item_with_text_in_its_middle(spark):
+    rng = random.Random(16)
+    item = words(rng, 36).split()
+    texts = [
+        " ".join([words(rng, before), *item[:18], words(rng, gap), *item[18:], words(rng, 300)])
+        for gap in (12, 25, 200) for before in range(300, 316)
+    ]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.containment for r in decontamination.find_items(documents(spark, *texts), benchmark).collect()}
+    assert got == {i: 28 / 32 for i in range(1, len(texts) + 1)}
+
+
 def test_secret_forest_tells_keys_from_long_words(spark):
     rng = random.Random(8)  # the keys are made up
     key = lambda: "".join(rng.choices("0123456789abcdef", k=32))
