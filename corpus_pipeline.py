@@ -19,7 +19,7 @@ from tessera.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language: empty ones and those without a letter."""
+    """Name the language of documents that lack one; drop those in none, which are empty or without a letter."""
     prepare(spark)
     return language_id.keep_identified(docs)
 

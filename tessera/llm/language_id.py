@@ -167,6 +167,12 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text has no language: null texts and those without a letter."""
+    """``docs`` without null texts and those without a letter, and with a missing ``lang`` filled in.
+
+    The language is learnt from the labelled documents; when there are none, ``lang`` stays null.
+    """
     model = train(docs.where(~held_out(docs["doc_id"])))
-    return docs.where(predict_with(model, docs)["lang_pred"] != UNDETERMINED)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return lettered
+    return lettered.withColumn("lang", F.coalesce("lang", predict_with(model, lettered)["lang_pred"]))

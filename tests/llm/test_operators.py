@@ -217,6 +217,13 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.keep_identified(docs).count() == 200
     assert language_id.identify_languages(docs.limit(0)).count() == 0
 
+    partly = docs.withColumn("lang", F.when(F.col("doc_id") % 7 > 1, F.col("lang")))
+    kept = language_id.keep_identified(partly)
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: lang for i, _, lang in rows}
+    unlabelled = language_id.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {(r.doc_id, r.lang) for r in unlabelled.collect()} == {(i, None) for i, _, _ in rows}
+
 
 def test_benchmark_items_against_whole_shingle_sets(spark):
     rng = random.Random(7)
