@@ -176,9 +176,33 @@ def test_copies_that_resemble_only_their_original(spark):
         for at in range(rng.randrange(5, 60), 290, 65):
             copy[at] = words(rng, 1, 10**9)
         family.append(" ".join(copy))
-    docs = documents(spark, *family, *(words(rng, 200) for _ in range(40)))
+    texts = family + [words(rng, 200) for _ in range(40)]
+    docs = documents(spark, *texts)
+    bags, idf = near_dedup.shingle_bags(texts), near_dedup.idf_weights(docs)
+    spans = [slice(a, b) for a, b in zip(bags.first, bags.first[1:])]
+    weights = [dict(zip(bags.shingles[s].tolist(), (bags.counts[s] * idf.of(bags.shingles[s])).tolist())) for s in spans]
+    want = list(range(1, len(texts) + 1))
+    for i, x in enumerate(weights):
+        for j, y in enumerate(weights[:i]):
+            common = sum(min(x[s], y[s]) for s in x.keys() & y.keys())
+            if common >= 0.8 * (sum(x.values()) + sum(y.values()) - common):
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
     got = {r.doc_id: r.class_id for r in near_dedup.near_copies(docs).collect()}
-    assert got == {i: 1 if i <= len(family) else i for i in range(1, len(family) + 41)}
+    assert got == dict(enumerate(want, 1)) and want.count(1) > 30
+
+
+def test_shingle_weights_go_by_exact_shares_of_documents(spark):
+    rng = random.Random(17)
+    everywhere, tenth, rare = (words(rng, 5) for _ in range(3))
+    texts = [
+        f"{everywhere} {words(rng, 400)} {tenth if i % 10 == 0 else ''} {words(rng, 5)} {rare if i == 7 else ''}"
+        for i in range(3_000)
+    ]
+    idf = near_dedup.idf_weights(documents(spark, *texts).repartition(3))
+    of = lambda text: idf.of(near_dedup.shingle_bags([text]).shingles)[0]
+    assert np.allclose([of(everywhere), of(tenth), of(rare)], [1, 1.5, 2])
+    assert len(idf.shingles) == 2
 
 
 @pytest.mark.parametrize("block", [4, 500])
@@ -189,8 +213,8 @@ def test_members_of_a_bucket_meet_in_some_block(spark, monkeypatch, block):
     docs = documents(spark, *twins, *twins)
     members = spark.createDataFrame([(7, i, 0, 31) for i in range(1, 31)], "bucket long, node long, leader long, n long")
     classes = spark.createDataFrame([], "node long, component long")
-    profiles = near_dedup._profiles(docs)
-    links = near_dedup.remaining_links(members, classes, profiles, near_dedup.idf_weights(docs)).distinct().collect()
+    profiles = near_dedup._profiles(docs, near_dedup.idf_weights(docs))
+    links = near_dedup.remaining_links(members, classes, profiles).distinct().collect()
     assert {(min(r), max(r)) for r in links} == {(i, i + 15) for i in range(1, 16)}
 
 
