@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
+    centroids,
     decontamination,
     exact_dedup,
     language_id,
     near_dedup,
     packing,
     page_text,
+    phrases,
     sharding,
     token_records,
+    url_templates,
     web_archive,
 )
 from tessera.llm.session import prepare
@@ -29,6 +32,9 @@ from tessera.sources.tables import read_table
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 CAPTURE_DATE = "2026-01-01T00:00:00Z"
+DIMENSIONS = 64
+#: What is known of some sites; the longest rule that fits an address decides.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +101,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items lie inside which documents."""
     return decontamination.find_items(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl each page's address, by rule or by what the rules say of similar addresses."""
+    return url_templates.filter_urls(pages(spark, data_dir), URL_RULES)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every text embedding, by exact whole-number k-means."""
+    prepare(spark)
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), DIMENSIONS)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(documents(spark, data_dir))
