@@ -14,9 +14,12 @@ A Bloom filter of the items' MinHash values, of bounded size, keeps all other
 documents from leaving the task that read them, and one of the items' shingles
 does so for the rest of a candidate; both only ever let through too much.
 
-Defined results for odd rows: null and empty texts hold nothing; an item of fewer
-than five words has no shingle and is never found; repeated rows give one result
-per ``doc_id`` and item; a row without ``doc_id`` is searched, but never removed;
+MinHash is too coarse for items of one or two shingles, so these are matched by
+their shingles themselves, and items of fewer than five words by all their words in
+a row.
+
+Defined results for odd rows: null and empty texts hold nothing and are no items;
+repeated rows give one result per ``doc_id`` and item; a row without ``doc_id`` is searched, but never removed;
 an empty table on either side gives no finds.
 """
 
@@ -30,12 +33,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.key_filter import KeyFilter, key_filter, not_listed
-from tessera.llm.shingles import Words, hash_words, in_chunks, mix, word_shingles
+from tessera.llm.shingles import SHINGLE_WORDS, Words, hash_words, in_chunks, mix, word_runs, word_shingles
 from tessera.session import store
 
 CONTAINMENT = 0.8
 HASHES = 48
 SMALLEST_BLOCK = 8
+#: Items of so few shingles are matched by each of them.
+FEW_SHINGLES = 2
 #: So few windows pass the filter by chance that they do not count.
 FILTER_BITS_PER_KEY = 1_000
 
@@ -58,24 +63,33 @@ def _size_block(n: np.ndarray) -> np.ndarray:
 
 
 def item_signatures(items: DataFrame) -> DataFrame:
-    """``item_id, block, shingles, keys`` of every item with at least one shingle."""
+    """``item_id, block, words, shingles, keys`` of every item with a word.
+
+    ``block`` is 0 for items that are matched by their shingles, and ``words`` is the
+    number of words of those that have fewer than a shingle.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, chunk in in_chunks(batch["text"].tolist()):
-                found = word_shingles(hash_words(chunk), short=False)
+                words = hash_words(chunk)
+                found = word_shingles(words)
                 for i in np.flatnonzero(np.diff(found.first)):
                     own = np.unique(found.hashes[found.first[i] : found.first[i + 1]])
-                    block = int(_size_block(np.array([found.first[i + 1] - found.first[i]]))[0])
-                    keys = [_keys(_signature(own, k).min(keepdims=True), k, block)[0] for k in range(HASHES)]
+                    if len(own) <= FEW_SHINGLES:
+                        block, keys = 0, _keys(own, HASHES, 0)
+                    else:
+                        block = int(_size_block(np.array([found.first[i + 1] - found.first[i]]))[0])
+                        keys = np.array([_keys(_signature(own, k).min(keepdims=True), k, block)[0] for k in range(HASHES)])
+                    n = int(words.first[i + 1] - words.first[i])
                     yield pd.DataFrame(
-                        {"item_id": [batch["item_id"].iloc[first + i]], "block": [block],
-                         "shingles": [own.view(np.int64)], "keys": [np.array(keys).view(np.int64)]}
+                        {"item_id": [batch["item_id"].iloc[first + i]], "block": [block], "words": [n if n < SHINGLE_WORDS else 0],
+                         "shingles": [own.view(np.int64)], "keys": [keys.view(np.int64)]}
                     )
 
     kind = items.schema["item_id"].dataType.simpleString()
     return items.select("item_id", "text").mapInPandas(
-        sign, f"item_id {kind}, block int, shingles array<long>, keys array<long>"
+        sign, f"item_id {kind}, block int, words int, shingles array<long>, keys array<long>"
     )
 
 
@@ -109,10 +123,19 @@ def _windows(found: Words, blocks: list[int], keys: KeyFilter) -> Iterator[tuple
                 yield text[passed], key[passed]
 
 
+def _single(found: Words, keys: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+    """``text, key`` of the shingles that pass the filter by themselves."""
+    key = _keys(found.hashes, HASHES, 0)
+    passed = keys.find(key)
+    return np.searchsorted(found.first, passed, side="right") - 1, key[passed]
+
+
 def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id, item_id, containment`` of every item that a document holds to at least that share."""
     signatures = store(item_signatures(items), "item_signatures")
-    blocks = sorted(r.block for r in signatures.select("block").distinct().collect())  # powers of two
+    kinds = signatures.select("block", "words").distinct().collect()  # 0 or powers of two, and 0 to 4
+    blocks = sorted({r.block for r in kinds} - {0})
+    lengths = sorted({r.words for r in kinds} - {0})
     shared = docs.sparkSession.sparkContext.broadcast(
         key_filter(signatures.select(F.explode("keys")), FILTER_BITS_PER_KEY)
     )
@@ -121,14 +144,17 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first, chunk in in_chunks(batch["text"].tolist() if blocks else []):
-                found = word_shingles(hash_words(chunk), short=False)
+            for first, chunk in in_chunks(batch["text"].tolist() if kinds else []):
+                words = hash_words(chunk)
+                found = word_shingles(words, short=False)
+                runs = [found, *(word_runs(words, n) for n in lengths)]
                 near: dict[int, set[np.uint64]] = {}
-                for texts, keys in _windows(found, blocks, shared.value):
+                windows = _windows(found, blocks, shared.value) if blocks else ()
+                for texts, keys in (*windows, *(_single(run, shared.value) for run in runs)):
                     for text, key in zip(texts.tolist(), keys):
                         near.setdefault(text, set()).add(key)
                 for text, keys in near.items():
-                    own = found.hashes[found.first[text] : found.first[text + 1]]
+                    own = np.concatenate([run.hashes[run.first[text] : run.first[text + 1]] for run in runs])
                     held = np.unique(own[of_items.value.find(own)])
                     yield pd.DataFrame(
                         {"doc_id": [batch["doc_id"].iloc[first + text]],

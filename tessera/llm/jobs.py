@@ -20,6 +20,7 @@ from tessera.llm import (
     packing,
     page_text,
     phrases,
+    secrets,
     sharding,
     token_records,
     url_templates,
@@ -93,6 +94,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_copies(documents(spark, data_dir))
 
 
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key and password in the documents."""
+    return secrets.find_secrets(documents(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from those that are not held out."""
     return language_id.identify_languages(documents(spark, data_dir))

@@ -7,14 +7,14 @@ those that may be on it are shuffled for the exact answer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BITS = 1 << 27
+MAX_BITS = 1 << 29
+#: Both probes of a key fall into one block, so a block is built from its own keys alone.
+BLOCK_BITS = 1 << 16
 
 
 class KeyFilter:
@@ -25,8 +25,9 @@ class KeyFilter:
         self.table = np.zeros(bits // 8, dtype=np.uint8)
 
     def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low = np.uint64(self.bits - 1)
-        return (keys & low).astype(np.int64), ((keys >> np.uint64(32)) & low).astype(np.int64)
+        first = keys & np.uint64(self.bits - 1)
+        inside = np.uint64(BLOCK_BITS - 1)
+        return first.astype(np.int64), (first & ~inside | (keys >> np.uint64(32)) & inside).astype(np.int64)
 
     def add(self, keys: np.ndarray) -> None:
         for place in self._places(keys):
@@ -41,20 +42,20 @@ class KeyFilter:
 
 
 def key_filter(keys: DataFrame, bits_per_key: int = 16) -> KeyFilter:
-    """Filter of the only column of ``keys``, 64-bit integers, built in the tasks that hold them."""
-    bits = min(MAX_BITS, 1 << max(16, (bits_per_key * keys.count()).bit_length()))
-
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = KeyFilter(bits)
-        for batch in batches:
-            own.add(batch.iloc[:, 0].to_numpy(np.int64).view(np.uint64))
-        used = np.flatnonzero(own.table)
-        yield pd.DataFrame({"place": used, "byte": own.table[used].astype(np.int64)})
-
-    merged = keys.mapInPandas(build, "place long, byte long").groupBy("place").agg(F.bit_or("byte").alias("byte"))
-    rows = merged.toPandas()  # at most MAX_BITS / 8 rows
+    """Filter of the only column of ``keys``, 64-bit integers, built by blocks in tasks of their own."""
+    keys = keys.toDF("key")
+    bits = min(MAX_BITS, 1 << max(BLOCK_BITS.bit_length() - 1, (bits_per_key * keys.count()).bit_length()))
+
+    def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        own = KeyFilter(BLOCK_BITS)
+        own.add(rows["key"].to_numpy(np.int64).view(np.uint64))
+        return pd.DataFrame({"block": [key[0]], "bytes": [own.table.tobytes()]})
+
+    block = (F.col("key").bitwiseAND(bits - 1) / BLOCK_BITS).cast("int")
+    blocks = keys.distinct().groupBy(block.alias("block")).applyInPandas(build, "block int, bytes binary")
     found = KeyFilter(bits)
-    found.table[rows["place"].to_numpy(np.int64)] = rows["byte"].to_numpy(np.uint8)
+    for row in blocks.collect():  # at most ``MAX_BITS / BLOCK_BITS`` rows, one block each
+        found.table[row.block * BLOCK_BITS // 8 :][: BLOCK_BITS // 8] = np.frombuffer(row.bytes, np.uint8)
     return found
 
 

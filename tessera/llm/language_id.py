@@ -133,7 +133,7 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Mo
     that brings their expected number to ``docs_per_language``.  The counts that
     reach the driver are bounded by the sample, not the table.
     """
-    usable = labelled.where("lang is not null and text is not null and doc_id is not null")
+    usable = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null and doc_id is not null")
     shares = usable.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))  # a row per language
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = usable.join(F.broadcast(shares), "lang").where(place < F.col("share"))

@@ -8,9 +8,9 @@ common words of the corpus cover, where the text comes from and which words stan
 next to it.  Everything runs as DataFrame expressions and Spark ML stages.
 
 Defined results for odd rows: null and empty texts have no candidate; a null
-source is a source of its own; repeated rows are reported once each; without any
-labelled findings of both kinds no forest can be trained, and ``train`` raises
-``ValueError``; an empty table gives no findings.
+source is a source of its own; repeated rows are reported once each; when all
+labelled findings are of one kind, every candidate is taken for that kind, and
+without any nothing is reported; an empty table gives no findings.
 """
 
 from __future__ import annotations
@@ -19,18 +19,27 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.language_id import held_out
+
 MIN_LENGTH = 16
 CANDIDATE = rf"[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}={{0,2}}"
 DICTIONARY_WORDS = 200
-#: Labelled findings of each kind that training reads at most.
+#: Labelled findings of each kind that training reads, about, when there are more.
 FINDINGS_PER_LABEL = 10_000
 TREES = 20
 DEPTH = 8
 CONTEXT_FEATURES = 256
 
+#: Formats of keys that are known for certain, the second only after one of ``KEY_WORDS``.
+KNOWN_KEY = r"^AKIA[0-9A-Z]{16}$"
+HEX_VALUE = r"^[0-9A-Fa-f]{16,64}$"
+KEY_WORDS = ("password", "token", "secret", "key")
+#: Words in one case or with a capital first letter, or digits, also several joined by signs.
+HARMLESS = r"^[+/_\-]*(([A-Z]?[a-z]+|[A-Z]+)([+/_\-]+|$))+$|^[0-9+/_\-]+$"
+
 _NUMBERS = ("length", "digits", "capitals", "digit_switches", "case_switches", "vowel_switches", "covered")
 
 
@@ -93,16 +102,30 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame, dictionary: list[str], seed: int = 42) -> PipelineModel:
+def label_by_format(found: DataFrame) -> DataFrame:
+    """``found`` with ``is_secret``: whether a candidate has the format of a key, or null where its format does not tell.
+
+    Plain words and numbers that no key word precedes are harmless; any other
+    candidate may be a key of a format not listed here.
+    """
+    token, named = F.col("token"), F.col("before").isin(*KEY_WORDS)
+    known = token.rlike(KNOWN_KEY) | token.rlike(HEX_VALUE) & named
+    return found.withColumn("is_secret", F.when(known, True).when(token.rlike(HARMLESS) & ~named, False))
+
+
+def train(labelled: DataFrame, dictionary: list[str], seed: int = 42) -> PipelineModel | bool | None:
     """Forest for ``labelled``: candidates with a boolean ``is_secret``.
 
-    At most ``FINDINGS_PER_LABEL`` findings of each kind are read, picked by hash.
+    About ``FINDINGS_PER_LABEL`` findings of each kind are read, those whose hash
+    is low enough.  When there is only one kind, that kind is returned instead.
     """
-    by_hash = Window.partitionBy("is_secret").orderBy(F.xxhash64("doc_id", "start"))
-    sample = labelled.where("is_secret is not null").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= FINDINGS_PER_LABEL)
+    known = labelled.where("is_secret is not null")
+    counts = {r.is_secret: r["count"] for r in known.groupBy("is_secret").count().collect()}  # two rows at most
+    if len(counts) < 2:
+        return next(iter(counts), None)
+    limit = F.when(F.col("is_secret"), FINDINGS_PER_LABEL / counts[True]).otherwise(FINDINGS_PER_LABEL / counts[False])
+    sample = known.where(F.pmod(F.xxhash64("doc_id", "start"), F.lit(1 << 30)) / (1 << 30) < limit)
     rows = with_features(sample, dictionary).withColumn("label", F.col("is_secret").cast("double")).cache()
-    if rows.select("label").distinct().count() < 2:
-        raise ValueError("labelled findings of both kinds are needed")
     stages = [
         FeatureHasher(inputCols=["source", "before", "after"], outputCol="context", numFeatures=CONTEXT_FEATURES),
         VectorAssembler(inputCols=[*_NUMBERS, "context"], outputCol="features"),
@@ -113,7 +136,21 @@ def train(labelled: DataFrame, dictionary: list[str], seed: int = 42) -> Pipelin
     return model
 
 
-def scored(found: DataFrame, model: PipelineModel, dictionary: list[str]) -> DataFrame:
+def scored(found: DataFrame, model: PipelineModel | bool | None, dictionary: list[str]) -> DataFrame:
     """``found`` with ``score``, the forest's chance that a candidate is a secret."""
+    if not isinstance(model, PipelineModel):
+        return found.withColumn("score", F.lit(float(bool(model))))
     judged = model.transform(with_features(found, dictionary))
     return judged.select(*found.columns, F.get(vector_to_array("chances"), F.lit(1)).alias("score"))
+
+
+def find_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``doc_id, source, start, token, score`` of every candidate that is rather a secret than not.
+
+    The forest learns from candidates that their format tells apart, outside a fifth
+    of the documents that is held out, and then judges all.
+    """
+    dictionary = common_words(docs)
+    found = candidates(docs)
+    model = train(label_by_format(found.where(~held_out(F.col("doc_id")))), dictionary)
+    return scored(found, model, dictionary).where(F.col("score") >= threshold).select("doc_id", "source", "start", "token", "score")

@@ -12,19 +12,21 @@ the seed alone decides the order, also when a task runs again.
 
 Defined results for odd rows: null texts and ids are values like any others;
 repeated rows all stay and meet in one bucket only when both id and text are
-equal; an empty table gives no shards.
+equal; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import new_table_path
 
 SHARDS = 40
-BUCKET_BYTES = 16 << 20
 ROW_BYTES = 16
+#: Buckets that would fit beside each other in the memory of one executor's core.
+BUCKETS_IN_MEMORY = 48
+LEAST_BUCKET_BYTES = 16 << 20
 
 
 def row_size(text: Column) -> Column:
@@ -32,8 +34,16 @@ def row_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
 
 
-def shuffled(docs: DataFrame, shards: int = SHARDS, seed: int = 42, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def fitting_bucket(spark: SparkSession) -> int:
+    """Bytes of text in a bucket that a task of this session can hold several times over."""
+    conf = spark.sparkContext.getConf()
+    memory = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(conf.get("spark.executor.memory", "1g"))
+    return max(LEAST_BUCKET_BYTES, memory // int(conf.get("spark.executor.cores", "1")) // BUCKETS_IN_MEMORY)
+
+
+def shuffled(docs: DataFrame, shards: int = SHARDS, seed: int = 42, bucket_bytes: int | None = None) -> DataFrame:
     """``docs`` as struct column ``doc`` with its ``shard`` and gapless ``slot`` in it."""
+    bucket_bytes = bucket_bytes or fitting_bucket(docs.sparkSession)
     total, rows = docs.agg(F.sum(row_size(docs["text"])), F.count("*")).first()
     buckets = max(1, -(-(total or 0) // bucket_bytes))
     scatter = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
@@ -60,17 +70,17 @@ def shuffled(docs: DataFrame, shards: int = SHARDS, seed: int = 42, bucket_bytes
     )
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 42, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 42, bucket_bytes: int | None = None) -> DataFrame:
     """Write the shuffled rows under ``path``, one folder per shard, and return a reader of them.
 
     Inside a shard the rows lie in ``slot`` order.
     """
+    rows = shuffled(docs, shards, seed, bucket_bytes)
     (
-        shuffled(docs, shards, seed, bucket_bytes)
-        .sortWithinPartitions("shard", "slot")
+        rows.sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard").option("compression", "zstd").parquet(path)
     )
-    return docs.sparkSession.read.parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def shard_documents(docs: DataFrame) -> DataFrame:

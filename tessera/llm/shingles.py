@@ -106,6 +106,17 @@ def word_shingles(words: Words, short: bool = True) -> Words:
     return Words(hashes, np.concatenate(([0], np.cumsum(n))))
 
 
+def word_runs(words: Words, length: int) -> Words:
+    """Runs of ``length`` words, fewer than a shingle has, hashed as a text of just these words is."""
+    first = words.first
+    n = np.maximum(np.diff(first) - length + 1, 0)
+    at = np.repeat(first[:-1], n) + _within(n)
+    total = np.full(len(at), length, dtype=np.uint64)
+    for j in range(length):
+        total = total * np.uint64(_BASE) + words.hashes[at + j]
+    return Words(mix(total), np.concatenate(([0], np.cumsum(n))))
+
+
 def _within(counts: np.ndarray) -> np.ndarray:
     """0, 1, .. n-1 for each n of ``counts``, end to end."""
     ends = np.cumsum(counts)

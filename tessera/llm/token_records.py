@@ -54,7 +54,7 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
@@ -76,6 +76,8 @@ class PieceEncoder(dict):
             self.clear()
         if not text:
             return b""
+        if any(token in text for token in self.added):  # these are cut out before the text is split
+            return array(self.dtype.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if not _evenly_spaced(text):
             first, *rest = _BEFORE_WORD.split(text)
             return b"".join([self[first], *(self[" " + piece] for piece in rest)])

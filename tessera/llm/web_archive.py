@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm import zip_members
 from tessera.llm.storage import file_system, new_file
+from tessera.session import store
 
 PACKAGE_BYTES = 1 << 30
 READ_BYTES = 8 << 20
+#: Length of archive that one task reads at least.
+STRETCH_BYTES = 64 << 20
 PAGE_URN = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -166,5 +169,10 @@ def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_packages(packages: DataFrame) -> DataFrame:
     """Every record of the packages named in column ``package``, as ``RECORD_SCHEMA``."""
-    located = packages.repartition("package").mapInPandas(_locate, "package string, offset long, length long")
-    return located.mapInPandas(_fetch, RECORD_SCHEMA)
+    names = max(1, packages.count())
+    # Explicit numbers, as Spark would merge these few small rows into one task.
+    located = packages.repartition(names, "package").mapInPandas(_locate, "package string, offset long, length long")
+    located = store(located, "record_places")
+    tasks = max(names, (located.agg(F.sum("length")).first()[0] or 0) // STRETCH_BYTES)
+    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
+    return located.repartition(tasks, "package", stretch).mapInPandas(_fetch, RECORD_SCHEMA)

@@ -14,6 +14,7 @@ from tessera.llm import (
     crc32c,
     decontamination,
     exact_dedup,
+    key_filter,
     language_id,
     near_dedup,
     packing,
@@ -79,7 +80,6 @@ def test_token_records_round_trip(spark, tmp_path):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     texts = ["two  spaces ", "\n\n a\n b's \t c.\n", "é. É, ß!? ok?!", None, "", "a\0 b", "x <|endoftext|> y", "word " * 30_000]
     index = token_records.write_records(documents(spark, *texts), str(tmp_path / "r"), file, 2)
     got = token_records.read_records(index, token_records.ids_checksum, "ids_crc32 long").orderBy("doc_id").collect()
@@ -257,12 +257,22 @@ def test_benchmark_items_against_whole_shingle_sets(spark):
     docs = documents(spark, *texts)
     got = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark).collect()}
     sets = [set(shingles.word_shingles(shingles.hash_words([t]), short=False).hashes.tolist()) for t in [*items, *texts]]
-    want = {(d + 1, i) for d in range(len(texts)) for i in range(5) if sets[i] and len(sets[i] & sets[5 + d]) >= 0.8 * len(sets[i])}
-    assert got == want and len(want) == 16
-    assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - 16
+    want = {(d + 1, i) for d in range(len(texts)) for i in range(1, 5) if len(sets[i] & sets[5 + d]) >= 0.8 * len(sets[i])}
+    want |= {(d + 1, 0) for d, text in enumerate(texts) if items[0] in (text or "").lower()}
+    assert got == want and len(want) == 20
+    assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - 20
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_no_short_benchmark_item_is_missed(spark):
+    rng = random.Random(18)
+    items = [words(rng, n, 10**6) for n in (1, 2, 3, 4, 5, 5, 5, 6, 7) for _ in range(40)]
+    docs = documents(spark, *(f"{words(rng, 400)} {item} {words(rng, 400)}" for item in items))
+    benchmark = spark.createDataFrame([*enumerate(items, 1), (0, None), (-1, "")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark).collect()}
+    assert got == {(i, i) for i in range(1, len(items) + 1)}
+
+
 def test_benchmark_item_with_text_in_its_middle(spark):
     rng = random.Random(16)
     item = words(rng, 36).split()
@@ -288,6 +298,102 @@ def test_secret_forest_tells_keys_from_long_words(spark):
     assert judged.where((F.col("score") >= 0.5) != F.col("token").rlike("[0-9]")).count() == 0
 
 
+#: All keys are made up for the test.
+KEY_FORMATS = [
+    ("AKIA" + "Q7" * 8, "", True),
+    ("0123456789abcdef" * 2, "token", True),
+    ("0123456789ABCDEF" * 2, "token", True),
+    ("0123456789ABCDEF" * 2, "commit", None),
+    ("ghx_9fK2" + "Zq7Lm" * 5, "token", None),
+    ("kV9+x/Qe" * 4 + "==", "is", None),
+    ("correcthorsebatterystaple", "password", None),
+    ("Averyverylongwordofletters", "the", False),
+    ("some/path/of/plain-words", "in", False),
+    ("4916123412341234", "the", False),
+]
+
+
+def test_only_known_formats_are_labelled(spark):
+    rows = [(i, token, before) for i, (token, before, _) in enumerate(KEY_FORMATS)]
+    got = secrets.label_by_format(spark.createDataFrame(rows, "doc_id long, token string, before string")).orderBy("doc_id").collect()
+    assert [r.is_secret for r in got] == [want for _, _, want in KEY_FORMATS]
+
+
+def test_secrets_when_labels_are_of_one_kind_or_missing(spark):
+    key = "0123456789abcdef" * 2  # made up
+    find = lambda text: {r.token for r in secrets.find_secrets(documents(spark, *[text] * 20)).collect()}
+    assert find(f"the token {key} and some words") == {key}
+    assert find("averyverylongwordofletters here") == set()
+    assert find(f"commit {key} here") == set()
+    assert secrets.find_secrets(documents(spark, "x").limit(0)).count() == 0
+
+
+def test_frequent_shingles_do_not_grow_with_a_short_rest(spark):
+    rng = random.Random(19)
+    texts = [words(rng, 60, 10**6) + (" one two three four five six" if i % 50 == 0 else "") for i in range(4_624)]
+    listed = near_dedup._maybe_frequent(documents(spark, *texts).coalesce(1), len(texts))
+    assert len(listed) == 2
+
+    count = near_dedup.LossyCount(0.001)
+    for at in range(0, len(texts), 300):
+        bags = near_dedup.shingle_bags(texts[at : at + 300])
+        count.add(bags.shingles, len(bags.first) - 1)
+    found, n = count.often()
+    assert sorted(n.tolist()) == [93, 93] and len(found) == 2
+
+
+def test_bloom_filter_holds_every_key(spark):
+    keys = np.random.default_rng(20).integers(-(2**63), 2**63 - 1, 50_000)
+    found = key_filter.key_filter(spark.createDataFrame([(int(k),) for k in keys[:20_000]], "key long"))
+    assert found.bits > key_filter.BLOCK_BITS
+    passed = found.find(keys.view(np.uint64))
+    assert set(range(20_000)) <= set(passed.tolist()) and len(passed) < 22_000
+
+
+def test_article_text_with_ambiguous_class_names():
+    article = (
+        '<article><h2 class="section-header">Head</h2><p class="share-price">Price</p><div class="share">no</div>'
+        '<div class="comment-list">no</div><p class="search-results">Found</p><aside>no</aside></article><div class="page-header">no</div>'
+    )
+    assert page_text.blocks(article) == (["Head", "Price", "Found"], [])
+
+
+def test_alignment_of_long_pages_stays_small(monkeypatch):
+    rng = random.Random(21)
+    pairs = [[[rng.choice("abcdef") for _ in range(rng.randrange(40))] for _ in range(2)] for _ in range(200)]
+    want = [len(page_text.common_lines(a, b)) for a, b in pairs]
+    monkeypatch.setattr(page_text, "TABLE_CELLS", 20)
+    for (a, b), n in zip(pairs, want):
+        rest = iter(b)
+        found = page_text.common_lines(a, b)
+        assert len(found) == n and all(a[i] in rest for i in found)
+
+
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    names = spark.createDataFrame([], "package string")
+    for part in range(6):
+        rows = pages(spark, *((i, f"http://a/{i}", f"page {i}") for i in range(part * 10, part * 10 + 10)))
+        names = names.union(web_archive.write_packages(rows, str(tmp_path / f"w{part}"), "2026-01-01T00:00:00Z"))
+    read = web_archive.read_packages(names).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert len(read) == 60 and len({r.task for r in read}) > 1
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    extra = "share int, text_key string, node int, bucket int, rank int, start int, label string, cluster int, key int, row int"
+    rows = [(i, t, "en", "s", *[None] * 10) for i, t in enumerate(["a b c d e f", "a b c d e f", None])]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {extra}")
+    web = spark.createDataFrame([(1, "http://a/b", "<p>x</p>", *[None] * 10)], f"page_id long, url string, html string, {extra}")
+    items = docs.select(F.col("doc_id").alias("item_id"), "text", "key")
+    jobs = [
+        (sharding.shard_documents, docs), (exact_dedup.find_copies, docs), (near_dedup.near_copies, docs),
+        (language_id.identify_languages, docs), (secrets.find_secrets, docs), (page_text.extract_text, web),
+        (lambda d: packing.pack(d, F.octet_length("text")), docs), (lambda d: decontamination.find_items(d, items), docs),
+    ]
+    for job, table in jobs:
+        job(table).collect()
+        assert job(table.limit(0)).count() == 0
+
+
 def test_pipeline_takes_effect(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
