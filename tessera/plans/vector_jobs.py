@@ -178,7 +178,7 @@ FROM cv v LEFT JOIN p ON p.categoryName IS NOT DISTINCT FROM v.categoryName AND
 
 def group_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of listings whose embeddings are nearly identical."""
-    return vs.group_duplicate_listings(near_duplicate_vectors(spark, data_dir))
+    return vs.group_duplicate_listings(vs.duplicate_links(vector_docs(spark, data_dir)))
 
 
 GROUP_DUPLICATE_LISTINGS_SQL = f"""WITH RECURSIVE pairs AS ({NEAR_DUPLICATE_VECTORS_SQL}),
