@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators.export import read_json_lines, write_json_lines
 from tessera.operators.rekey import PRODUCT_IDENTITY, ranked_by_product
@@ -13,7 +14,8 @@ from tessera.plans.index_jobs import VECTOR_POLICY
 from tessera.plans.sql_fragments import CURRENT_CATALOG_CTE, PRODUCTS_REVIEWS_CTE
 from tessera.plans.vector_jobs import CURRENT_VECTORS_CTE, vector_docs
 from tessera.session import new_table_path, store
-from tessera.sources.container import ContainerSpec, create_container
+from tessera.sources.container import Container, ContainerSpec, create_container
+from tessera.sources.json_feed import ATTRIBUTES_STRUCT
 
 CATALOG_BUCKETS = 64
 
@@ -34,6 +36,23 @@ def export_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_lines(spark, path)
 
 
+def product_container(spark: SparkSession, data_dir: str, path: str) -> Container:
+    """The container under ``path`` that is keyed by ``productId``, filled from the catalog when it is new."""
+    current = current_catalog_of(spark, data_dir)
+    uploaded = [T.StructField("attributes", ATTRIBUTES_STRUCT), T.StructField("vectors", T.ArrayType(T.FloatType()))]
+    schema = T.StructType([*current.schema.fields, *uploaded])
+    spec = ContainerSpec(partition_key="productId", buckets=CATALOG_BUCKETS, schema_json=schema.json())
+    container = create_container(spark, f"{path}/container", spec)
+
+    def load() -> None:
+        ranked = store(ranked_by_product(current), "ranked_by_product")
+        container.write_load(ranked.where("place = 1"), "rekeyed")
+        ranked.where("place > 1").select(*current.columns).write.mode("overwrite").parquet(f"{path}/displaced")
+
+    container.load_first("rekeyed", load)
+    return container
+
+
 def rekey_catalog_container(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Copy the current catalog into a new container partitioned by ``productId``.
 
@@ -43,12 +62,7 @@ def rekey_catalog_container(spark: SparkSession, data_dir: str, path: str | None
     with the number of documents that met in its identity.
     """
     path = path or new_table_path(spark, "rekeyed_catalog")
-    current = current_catalog_of(spark, data_dir)
-    ranked = store(ranked_by_product(current), "ranked_by_product")
-    spec = ContainerSpec(partition_key="productId", buckets=CATALOG_BUCKETS, schema_json=current.schema.json())
-    container = create_container(spark, f"{path}/container", spec)
-    container.write_load(ranked.where("place = 1"), "rekeyed")
-    ranked.where("place > 1").select(*current.columns).write.mode("overwrite").parquet(f"{path}/displaced")
+    container = product_container(spark, data_dir, path)
     displaced = spark.read.parquet(f"{path}/displaced").groupBy(*PRODUCT_IDENTITY).agg(F.count("*").alias("others"))
     displaced = displaced.withColumnsRenamed({"productId": "_product", "id": "_id"})
     same = F.col("productId").eqNullSafe(F.col("_product")) & (F.col("id") == F.col("_id"))

@@ -123,19 +123,17 @@ def parse_single(body: Column) -> Column:
     return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.variant_get(pair, "$[0]", "variant"))
 
 
-def with_validation(feed: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_v`` (the parsed body) and ``reason`` (null for a valid line)."""
-    parsed = feed.withColumn("_v", parse_single(F.col(body)))
-    v = F.col("_v")
+def first_fault(v: Column) -> Column:
+    """Why a parsed body is no valid document, null if it is one."""
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     id_t = _t(v, "id")
     id_ok = F.coalesce(jt.is_string(id_t) & (F.length(F.variant_get(v, jt.path("id"), "string")) > 0), F.lit(False))
-    reason = (
-        F.when(~is_object, "not_object")
-        .when(~id_ok, "bad_id")
-        .when(~field_types_ok(v), "bad_type")
-    )
-    return parsed.withColumn("reason", reason)
+    return F.when(~is_object, "not_object").when(~id_ok, "bad_id").when(~field_types_ok(v), "bad_type")
+
+
+def with_validation(feed: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``_v`` (the parsed body) and ``reason`` (null for a valid line)."""
+    return feed.withColumn("_v", parse_single(F.col(body))).withColumn("reason", first_fault(F.col("_v")))
 
 
 def typed_document(v: Column) -> list[Column]:

@@ -15,6 +15,7 @@ JSON_FEED = "json_feed"
 VECTOR_DOCS = "vector_docs"
 VECTOR_QUERIES = "vector_queries"
 QUERY_REQUESTS = "query_requests"
+JSON_UPLOADS = "json_uploads"
 
 
 def table_path(data_dir: str, name: str) -> str:
