@@ -7,10 +7,11 @@ tries hold too much, whole subtrees, the largest first, are written out as sorte
 runs.  Spark then partitions the runs of all tasks by the beginnings of their
 phrases and merges each partition.
 
-Counting takes two passes.  The first counts words and pairs.  The second counts
-longer phrases, but only those all of whose pairs are frequent, as no other can be.
-A Bloom filter of bounded size tells the tasks which pairs are; it never rejects a
-frequent one, and what it lets through too much is counted and then dropped.
+Counting takes three passes: over words, over pairs of frequent words, and over
+longer phrases all of whose pairs are frequent, as no others can be frequent.  A
+Bloom filter of bounded size tells the tasks what the pass before found; it never
+rejects a frequent part, and what it lets through too much is counted and then
+dropped.
 
 A phrase is as good as its weakest cut: its count, set against how often the two
 parts occur.  Phrases that mostly occur inside one longer phrase are left out.
@@ -29,11 +30,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.key_filter import key_filter
-from tessera.llm.shingles import in_chunks, mix
+from tessera.llm.key_filter import KeyFilter, key_filter
+from tessera.llm.shingles import mix
 from tessera.session import store
 
 MIN_COUNT = 30
@@ -45,10 +47,11 @@ ABSORBED_PERCENT = 80
 
 #: Entries at which a container bursts and at which a task spills, and words it numbers before it starts anew.
 BURST = 1 << 14
-SPILL = 1 << 20
+SPILL = 1 << 21
 VOCABULARY = 1 << 19
-#: Words counted in one go.
-STEP = 1 << 18
+#: Words counted in one go, and characters of text gathered for that.
+STEP = 1 << 20
+TOGETHER = 6 << 20
 
 _BITS = 21  # of a word id; an id stays below ``VOCABULARY + STEP``
 _LOW = (1 << _BITS) - 1
@@ -147,9 +150,30 @@ class Vocabulary(dict):
         return self.hashes
 
 
-def _pair_keys(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Filter keys of word pairs, from the hashes of their words."""
-    return mix(mix(first + np.uint64(xxhash.xxh3_64_intdigest(lang))) + second)
+def _keys(lang: str, *words: np.ndarray) -> np.ndarray:
+    """Filter keys of phrases, from the hashes of their first words, second words and so on."""
+    key = np.uint64(xxhash.xxh3_64_intdigest(lang))
+    for hashes in words:
+        key = mix(key + hashes)
+    return key
+
+
+def _filter_of(phrases: DataFrame, length: int) -> Broadcast[KeyFilter]:
+    """Filter of all ``phrases``, each of ``length`` words."""
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                words = [[xxhash.xxh3_64_intdigest(w) for w in p.encode().split(b" ")] for p in rows["phrase"]]
+                yield pd.DataFrame({"key": _keys(lang, *np.array(words, np.uint64).reshape(-1, length).T).view(np.int64)})
+
+    return phrases.sparkSession.sparkContext.broadcast(key_filter(phrases.select("lang", "phrase").mapInPandas(keys, "key long")))
+
+
+def _passing(keys: np.ndarray, known: Broadcast[KeyFilter]) -> np.ndarray:
+    passed = np.zeros(len(keys), bool)
+    passed[known.value.find(keys)] = True
+    return passed
 
 
 def _split(texts: list[str | None]) -> list[bytes]:
@@ -163,11 +187,25 @@ def _sorted_run(lang: str, trie: PhraseTrie, words: pa.Array, leave: int) -> Ite
     if not len(first):
         return
     follow = (words.take(pa.array(ids)) for ids in (rest >> 2 * _BITS, rest >> _BITS & _LOW, rest & _LOW))
-    phrase = pc.binary_join_element_wise(words.fill_null("").take(pa.array(first)), *follow, " ", null_handling="skip")
+    phrase = pc.binary_join_element_wise(words.take(pa.array(first)), *follow, " ", null_handling="skip")
     run = pa.table({"lang": pa.repeat(lang, len(first)), "phrase": phrase, "n": counts})
     yield from run.take(pc.sort_indices(phrase)).to_batches(max_chunksize=1 << 16)
 
 
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str | None]]]:
+    """Texts of one language at a time, gathered over batches until they are worth counting together."""
+    waiting: dict[str, list[str | None]] = {}
+    sizes: dict[str, int] = {}
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            waiting.setdefault(lang, []).append(text)
+            sizes[lang] = sizes.get(lang, 0) + len(text or "")
+            if sizes[lang] > TOGETHER:
+                yield lang, waiting.pop(lang)
+                sizes[lang] = 0
+    yield from waiting.items()
+
+
 Phrases = tuple[np.ndarray, np.ndarray]
 
 
@@ -186,78 +224,72 @@ def _counted(docs: DataFrame, levels: int, phrases: Callable[[str, Vocabulary, n
             for lang, trie in tries.items():
                 yield from _sorted_run(lang, trie, words, leave // len(tries))
 
-        for batch in batches:
-            by_lang: dict[str, list[str | None]] = {}
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                by_lang.setdefault(lang, []).append(text)
-            for lang, texts in by_lang.items():
-                trie = tries.setdefault(lang, PhraseTrie(levels))
-                for _, chunk in in_chunks(texts):
-                    words = _split(chunk)
-                    for at in range(0, len(words), STEP):
-                        part = words[at : at + STEP + LONGEST - 1]
-                        ids = np.fromiter(map(vocabulary.__getitem__, part), np.int64, len(part))
-                        found = list(phrases(lang, vocabulary, np.append(ids, [0] * (LONGEST - 1)), min(STEP, len(part))))
-                        first, rest = (np.concatenate(side) for side in zip(*found))
-                        order = np.lexsort((rest, first))
-                        first, rest = first[order], rest[order]
-                        new = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(rest, prepend=-1) != 0))
-                        trie.add(first[new], rest[new], np.diff(new, append=len(first)))
-                        if len(vocabulary.words) > VOCABULARY:
-                            yield from spill(0)
-                            vocabulary = Vocabulary()
-                        elif sum(t.entries for t in tries.values()) > SPILL:
-                            yield from spill(SPILL // 2)
+        for lang, texts in _by_language(batches):
+            trie = tries.setdefault(lang, PhraseTrie(levels))
+            words = _split(texts)
+            for at in range(0, len(words), STEP):
+                part = words[at : at + STEP + LONGEST - 1]
+                ids = np.fromiter(map(vocabulary.__getitem__, part), np.int64, len(part))
+                found = list(phrases(lang, vocabulary, np.append(ids, [0] * (LONGEST - 1)), min(STEP, len(part))))
+                trie.add(*_distinct(*(np.concatenate(side) for side in zip(*found))))
+                if len(vocabulary.words) > VOCABULARY:
+                    yield from spill(0)
+                    vocabulary = Vocabulary()
+                elif sum(t.entries for t in tries.values()) > SPILL:
+                    yield from spill(SPILL // 2)
         yield from spill(0)
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(count, "lang string, phrase string, n long")
 
 
+def _distinct(first: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases in order, once each, and how often they occur."""
+    if not (rest & ((1 << 2 * _BITS) - 1)).any():  # words and pairs fit into one number
+        both, counts = np.unique(first << _BITS | rest >> 2 * _BITS, return_counts=True)
+        return both >> _BITS, (both & _LOW) << 2 * _BITS, counts
+    order = np.lexsort((rest, first))
+    first, rest = first[order], rest[order]
+    new = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(rest, prepend=-1) != 0))
+    return first[new], rest[new], np.diff(new, append=len(first))
+
+
 def _merged(runs: DataFrame, label: str) -> DataFrame:
-    """Merge runs by ranges of phrases, which split a frequent beginning as finely as its rows need."""
-    stored = store(runs, f"{label}_runs")
-    return store(
-        stored.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        .where((F.col("n") >= MIN_COUNT) | (F.col("phrase") == "")), label
-    )
+    """Merge stored runs by ranges of phrases, which split a frequent beginning as finely as its rows need."""
+    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return store(merged.where(F.col("n") >= MIN_COUNT), label)
 
 
-def _words_and_pairs(lang: str, vocabulary: Vocabulary, ids: np.ndarray, starts: int) -> Iterator[Phrases]:
-    a, b = ids[:starts], ids[1 : starts + 1]
-    word, pair = a > 0, (a > 0) & (b > 0)
-    none = np.zeros(word.sum(), np.int64)
-    yield none, none  # the empty phrase occurs once for every word
-    yield a[word], none
-    yield a[pair], b[pair] << 2 * _BITS
+def _words(lang: str, vocabulary: Vocabulary, ids: np.ndarray, starts: int) -> Iterator[Phrases]:
+    words = ids[:starts][ids[:starts] > 0]
+    yield words, np.zeros(len(words), np.int64)
 
 
-def frequent_phrases(docs: DataFrame) -> DataFrame:
-    """``lang, phrase, n`` of all phrases of one to four words that occur often; the empty phrase counts all words."""
-    short = _merged(_counted(docs, 0, _words_and_pairs), "short_phrases")
+def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``lang, phrase, n`` of all phrases of one to four words that occur often, and ``lang, n`` of all words."""
+    word_runs = store(_counted(docs, 0, _words), "word_runs")
+    words = _merged(word_runs, "frequent_words")
+    known_words = _filter_of(words, 1)
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, rows in batch.groupby("lang"):
-                words = [[xxhash.xxh3_64_intdigest(w) for w in p.encode().split(b" ")] for p in rows["phrase"]]
-                first, second = np.array(words, np.uint64).reshape(-1, 2).T
-                yield pd.DataFrame({"key": _pair_keys(lang, first, second).view(np.int64)})
+    def pairs(lang: str, vocabulary: Vocabulary, ids: np.ndarray, starts: int) -> Iterator[Phrases]:
+        frequent = _passing(_keys(lang, vocabulary.word_hashes()), known_words)[ids] & (ids > 0)
+        first = np.flatnonzero(frequent[:starts] & frequent[1 : starts + 1])
+        yield ids[first], ids[first + 1] << 2 * _BITS
 
-    pairs = short.where(F.col("phrase").contains(" ")).mapInPandas(keys, "key long")
-    shared = docs.sparkSession.sparkContext.broadcast(key_filter(pairs))
+    two = _merged(store(_counted(docs, 0, pairs), "pair_runs"), "frequent_pairs")
+    known_pairs = _filter_of(two, 2)
 
     def longer(lang: str, vocabulary: Vocabulary, ids: np.ndarray, starts: int) -> Iterator[Phrases]:
         hashes = vocabulary.word_hashes()[ids]
-        frequent = np.zeros(len(ids), bool)
-        frequent[shared.value.find(_pair_keys(lang, hashes[:-1], hashes[1:]))] = True
-        frequent[:-1] &= (ids[:-1] > 0) & (ids[1:] > 0)
-        frequent[-1] = False
+        frequent = _passing(_keys(lang, hashes[:-1], hashes[1:]), known_pairs) & (ids[:-1] > 0) & (ids[1:] > 0)
         three = np.flatnonzero(frequent[:starts] & frequent[1 : starts + 1])
         rest = ids[three + 1] << 2 * _BITS | ids[three + 2] << _BITS
         yield ids[three], rest
         four = frequent[three + 2]
         yield ids[three[four]], rest[four] | ids[three[four] + 3]
 
-    return short.unionByName(_merged(_counted(docs, LONGEST - 2, longer), "long_phrases"))
+    long_runs = store(_counted(docs, LONGEST - 2, longer), "long_runs")
+    frequent = words.unionByName(two).unionByName(_merged(long_runs, "frequent_long_phrases"))
+    return frequent, word_runs.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def collocations(docs: DataFrame, phrases: int = PHRASES) -> DataFrame:
@@ -266,7 +298,7 @@ def collocations(docs: DataFrame, phrases: int = PHRASES) -> DataFrame:
     ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and
     ``n`` all words of the language.
     """
-    known = frequent_phrases(docs)
+    known, totals = frequent_phrases(docs)
     words = F.split("phrase", " ")
     part = lambda begin, length: F.array_join(F.slice("words", begin, length), " ")
     candidates = known.where(F.col("phrase").contains(" ")).select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
@@ -290,7 +322,6 @@ def collocations(docs: DataFrame, phrases: int = PHRASES) -> DataFrame:
     )
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     top = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= phrases)
-    total = known.where("phrase = ''").select("lang", F.col("n"))  # a row per language
-    return top.join(total, "lang").select(
+    return top.join(totals, "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )
