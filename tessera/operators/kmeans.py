@@ -84,13 +84,12 @@ def _assignments(bc, scored_by):
 
 
 def cluster_sums(units: DataFrame, bc, dims: int) -> DataFrame:
-    """Per cluster: member count and element-wise sum of member vectors (one row per cluster)."""
+    """Per cluster: element-wise sum of member vectors (one row per cluster)."""
     partial = units.select("vectors").mapInPandas(_partial_sums(bc, dims), "cluster int, n bigint, s array<double>")
-    flat = partial.select("cluster", "n", F.posexplode("s").alias("pos", "x"))
+    flat = partial.select("cluster", F.posexplode("s").alias("pos", "x"))
     per_element = flat.groupBy("cluster", "pos").agg(F.sum("x").alias("x"))
     packed = per_element.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("pos", "x"))).alias("_e"))
-    counts = partial.groupBy("cluster").agg(F.sum("n").alias("n"))
-    return packed.join(counts, "cluster").select("cluster", "n", F.transform("_e", lambda e: e["x"]).alias("s"))
+    return packed.select("cluster", F.transform("_e", lambda e: e["x"]).alias("s"))
 
 
 # Centroid moves smaller than this come from summation order alone: no assignment changed.
