@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.identity import KEY
 from tessera.operators.export import read_json_lines, write_json_lines
-from tessera.operators.rekey import PRODUCT_IDENTITY, ranked_by_product
+from tessera.operators.rekey import PRODUCT_IDENTITY, misfiled_keys, ranked_by_main_key, ranked_by_product
 from tessera.operators.vector_sync import match_products, needs_embedding, sync_report
 from tessera.plans.catalog_jobs import catalog_export, current_catalog_of
 from tessera.plans.index_jobs import VECTOR_POLICY
 from tessera.plans.sql_fragments import CURRENT_CATALOG_CTE, PRODUCTS_REVIEWS_CTE
 from tessera.plans.vector_jobs import CURRENT_VECTORS_CTE, vector_docs
+from tessera.plans.write_jobs import MERGE_CTE, merge_doc_writes
 from tessera.session import new_table_path, store
 from tessera.sources.container import Container, ContainerSpec, create_container
 from tessera.sources.json_feed import ATTRIBUTES_STRUCT
@@ -79,6 +81,38 @@ ranked AS (
 SELECT productId, id, categoryName, docType, _etag, _ts, merged FROM ranked WHERE place = 1"""
 
 
+def repair_category_keys(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """File documents whose category is spelled in several ways under its commonest spelling.
+
+    The merged catalog is copied into a new container under ``path``, a new folder; documents
+    that lose their new identity to another one go to ``displaced`` beside it.
+    Returns the documents kept, each with its old category and the number of
+    documents that met in its identity.
+    """
+    path = path or new_table_path(spark, "repaired_catalog")
+    catalog = merge_doc_writes(spark, data_dir)
+    # Stored, the list of misfiled values has a known size: Spark broadcasts it only while it is small.
+    ranked = store(ranked_by_main_key(catalog, store(misfiled_keys(catalog), "misfiled_keys")), "repaired_documents")
+    kept = ranked.where("place = 1")
+    container = create_container(spark, f"{path}/container", ContainerSpec(schema_json=catalog.schema.json()))
+    container.write_load(kept, "repaired")
+    displaced = ranked.where("place > 1").withColumnsRenamed({KEY: "new_category"})
+    displaced.drop("place", "merged").write.parquet(f"{path}/displaced")
+    return kept.select(KEY, "id", "old_category", "docType", "productId", "_etag", "_ts", "merged")
+
+
+REPAIR_CATEGORY_KEYS_SQL = f"""WITH {MERGE_CTE},
+m AS (SELECT *, lower(regexp_replace(categoryName, '^\\s+|\\s+$', '', 'g')) AS spelled FROM merged WHERE _m = 1),
+sizes AS (SELECT spelled, categoryName, count(*) AS n FROM m WHERE categoryName IS NOT NULL GROUP BY ALL),
+mains AS (SELECT DISTINCT ON (spelled) spelled, categoryName AS main FROM sizes ORDER BY spelled, n DESC, categoryName),
+placed AS (
+    SELECT mains.main, m.*, count(*) OVER (PARTITION BY mains.main, id) AS met, row_number() OVER (
+        PARTITION BY mains.main, id ORDER BY _ts DESC NULLS LAST, _etag DESC NULLS LAST, m.categoryName) AS place
+    FROM m LEFT JOIN mains USING (spelled))
+SELECT main AS categoryName, id, categoryName AS old_category, docType, productId, _etag, _ts, met AS merged
+FROM placed WHERE place = 1"""
+
+
 def sync_vector_container(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Bring the vector container in step with the catalog, in a new container.
 

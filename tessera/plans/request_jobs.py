@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import requests as rq
-from tessera.plans.catalog_jobs import current_catalog_of
+from tessera.operators.replay import replay_search_requests as replay
+from tessera.plans.catalog_jobs import catalog_export, current_catalog_of
 from tessera.plans.sql_fragments import PRODUCTS_REVIEWS_CTE
 from tessera.session import new_table_path
-from tessera.sources.tables import QUERY_REQUESTS, read_table
+from tessera.sources.tables import DOC_WRITES, QUERY_REQUESTS, read_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,32 @@ SELECT sp.request_id, CAST(r.rank AS INTEGER) AS rank, r.categoryName, r.id, r.n
 FROM sp JOIN ranked r ON r.categoryName = sp.categoryName AND r.rank <= sp.lim"""
 
 
+def replay_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every logged search_products call should have returned at the moment it was made."""
+    return replay(_requests(spark, data_dir), catalog_export(spark, data_dir), read_table(spark, data_dir, DOC_WRITES))
+
+
+REPLAY_SEARCH_REQUESTS_SQL = """WITH v AS (
+    SELECT categoryName, id, docType, name, currentPrice, inventory, _etag, _ts, 0 AS src, CAST(NULL AS BIGINT) AS lsn
+    FROM catalog_docs
+    UNION ALL
+    SELECT categoryName, id, docType, name, currentPrice, inventory, _etag, _ts, 1, lsn FROM doc_writes
+    WHERE id IS NOT NULL),
+r AS (
+    SELECT DISTINCT ON (request_id) request_id, categoryName, coalesce(limitN, 5) AS lim, requestedAt
+    FROM query_requests WHERE queryName = 'search_products'),
+seen AS (
+    SELECT r.request_id, r.lim, v.*, row_number() OVER (PARTITION BY r.request_id, v.id
+        ORDER BY v._ts DESC, v._etag DESC NULLS LAST, v.src, v.lsn) AS version
+    FROM r JOIN v ON v.categoryName = r.categoryName AND v._ts <= epoch(r.requestedAt)),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY currentPrice DESC NULLS LAST, id) AS rank
+    FROM seen WHERE version = 1 AND docType = 'product')
+SELECT request_id, CAST(rank AS INTEGER) AS rank, categoryName, id, name, currentPrice, inventory, _etag, _ts,
+       CASE WHEN src = 0 THEN 'catalog' ELSE 'write' END AS source
+FROM ranked WHERE rank <= lim"""
+
+
 def answer_product_review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.answer_product_review_requests(_requests(spark, data_dir), current_catalog_of(spark, data_dir))
 

@@ -18,6 +18,7 @@ from tests.oracle import assert_matches_sql, normalized
     "job, sql",
     [
         (container_jobs.rekey_catalog_container, container_jobs.REKEY_CATALOG_CONTAINER_SQL),
+        (container_jobs.repair_category_keys, container_jobs.REPAIR_CATEGORY_KEYS_SQL),
         (container_jobs.sync_vector_container, container_jobs.SYNC_VECTOR_CONTAINER_SQL),
         (vector_jobs.group_duplicate_listings, vector_jobs.GROUP_DUPLICATE_LISTINGS_SQL),
         (vector_jobs.semantic_product_search, vector_jobs.SEMANTIC_PRODUCT_SEARCH_SQL),

@@ -9,6 +9,7 @@ from tests.oracle import assert_matches_sql
 CASES = [
     (rj.answer_search_products_requests, rj.ANSWER_SEARCH_PRODUCTS_REQUESTS_SQL),
     (rj.answer_product_review_requests, rj.ANSWER_PRODUCT_REVIEW_REQUESTS_SQL),
+    (rj.replay_search_requests, rj.REPLAY_SEARCH_REQUESTS_SQL),
     (rj.unanswered_search_requests, rj.UNANSWERED_SEARCH_REQUESTS_SQL),
     (rj.search_requests_by_category_day, rj.SEARCH_REQUESTS_BY_CATEGORY_DAY_SQL),
 ]
