@@ -121,16 +121,25 @@ def product_review_bundles(catalog: DataFrame, keep_rated: bool = False) -> Data
     return grouped.where(F.col("_product").isNotNull()).select(*cols)
 
 
+def _has_product() -> F.Column:
+    """Whether a document's ``(categoryName, product key)`` group holds a product, as 1 or 0.
+
+    Documents without a product key belong to no group: each is looked at alone,
+    however many of them a category has.
+    """
+    alone = F.when(F.col(PRODUCT_KEY).isNull(), F.col(ID))
+    is_product = F.coalesce(F.col("docType") == F.lit(PRODUCT), F.lit(False))
+    return F.max(is_product.cast("int")).over(Window.partitionBy(KEY, PRODUCT_KEY, alone))
+
+
 def orphan_reviews(catalog: DataFrame) -> DataFrame:
     """Reviews whose product is not a product document of the same partition key.
 
     A window over ``(categoryName, product key)`` tells each review whether
     its group holds a product; no join is needed.
     """
-    is_product = F.col("docType") == F.lit(PRODUCT)
-    has_product = F.max(is_product.cast("int")).over(Window.partitionBy(KEY, PRODUCT_KEY))
-    keyed = keyed_by_product(catalog).withColumn("_has", has_product)
-    orphans = keyed.where((F.col("docType") == F.lit(REVIEW)) & ((F.col("_has") == 0) | F.col(PRODUCT_KEY).isNull()))
+    keyed = keyed_by_product(catalog).withColumn("_has", _has_product())
+    orphans = keyed.where((F.col("docType") == F.lit(REVIEW)) & (F.col("_has") == 0))
     return orphans.select(KEY, ID, "productId")
 
 
@@ -196,11 +205,11 @@ def partition_key_counts(catalog: DataFrame) -> DataFrame:
 def hot_partition_report(catalog: DataFrame, hot_share: float = 0.05) -> DataFrame:
     """Per partition key: counts, share of all documents, and a hot flag.
 
-    The grand total is a window sum over the per-key counts (one row per key),
-    never over the documents themselves.
+    The grand total is a scalar subquery over the per-key counts, so the keys
+    stay spread over all tasks.
     """
     counts = partition_key_counts(catalog)
-    total = F.sum("docs").over(Window.partitionBy())
+    total = counts.agg(F.sum("docs")).scalar()
     return counts.select(
         KEY, "docs", "products", "reviews", (F.col("docs") / total).alias("share")
     ).withColumn("hot", F.col("share") >= F.lit(hot_share))
@@ -297,10 +306,8 @@ def catalog_quality_report(catalog: DataFrame) -> DataFrame:
     }
     # A review is an orphan when its (categoryName, product key) group holds no product.
     pk = F.when(is_product, F.col(ID)).when(is_review, F.col("productId"))
-    keyed = catalog.withColumn(PRODUCT_KEY, pk).withColumn(
-        "_has_product", F.max(is_product.cast("int")).over(Window.partitionBy(KEY, PRODUCT_KEY))
-    )
-    rules["orphan_review"] = is_review & (F.col(PRODUCT_KEY).isNull() | (F.col("_has_product") == 0))
+    keyed = catalog.withColumn(PRODUCT_KEY, pk).withColumn("_has", _has_product())
+    rules["orphan_review"] = is_review & (F.col("_has") == 0)
     counts = keyed.agg(*[F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in rules.items()])
     stacked = ", ".join(f"'{c}', `{c}`" for c in QUALITY_CHECKS)
     return counts.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stacked}) AS (check, n)")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import catalog as cat
 from tessera.plans.sql_fragments import CURRENT_CATALOG_CTE, PRODUCTS_REVIEWS_CTE
-from tessera.session import new_table_path
+from tessera.session import new_table_path, store
 from tessera.sources.container import open_container
 from tessera.sources.tables import CATALOG_DOCS, read_table
 
@@ -262,8 +262,12 @@ UNION ALL SELECT 'null_ts', count(*) FILTER (WHERE _ts IS NULL) FROM cur"""
 
 
 def split_doc_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write product, review and rejected tables; return their row counts."""
-    parts = cat.split_doc_types(current_catalog_of(spark, data_dir))
+    """Write product, review and rejected tables; return their row counts.
+
+    The current catalog is stored first: versions that tie could otherwise be
+    resolved differently for each table, and a document land in two or in none.
+    """
+    parts = cat.split_doc_types(store(current_catalog_of(spark, data_dir), "resolved_catalog"))
     root = new_table_path(spark, "split_doc_types")
     counts = []
     for name, frame in (("products", parts.products), ("reviews", parts.reviews), ("rejected", parts.rejected)):

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import requests as rq
+from tessera.operators.catalog import products_of
 from tessera.operators.replay import replay_search_requests as replay
 from tessera.plans.catalog_jobs import catalog_export, current_catalog_of
 from tessera.plans.sql_fragments import PRODUCTS_REVIEWS_CTE
-from tessera.session import new_table_path
+from tessera.session import new_table_path, store
 from tessera.sources.tables import DOC_WRITES, QUERY_REQUESTS, read_table
 
 
@@ -18,7 +19,8 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_search_products_requests(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
     """Answers to every logged search_products call; rejected calls are written apart with their reason."""
-    answers = rq.answer_search_products_requests(_requests(spark, data_dir), current_catalog_of(spark, data_dir))
+    products = products_of(current_catalog_of(spark, data_dir)).select("categoryName", "id", "docType", "name", "currentPrice", "inventory")
+    answers = rq.answer_search_products_requests(_requests(spark, data_dir), store(products, "current_products"))
     answers.rejected.write.parquet(rejected_path or new_table_path(spark, "rejected_search_requests"))
     return answers.rows
 
