@@ -80,38 +80,50 @@ class PhraseTrie:
 
     def add(self, first: np.ndarray, rest: np.ndarray, counts: np.ndarray) -> None:
         """Add distinct phrases in order of their first word and rest."""
-        for word, at in _runs_of(first):
-            new = self._insert(self.root, word, rest[at], counts[at], 0)
+        for word, new in self._insert(self.root, first, rest, counts, 0):
             self.sizes[word] = self.sizes.get(word, 0) + new
             self.entries += new
 
-    def _insert(self, parent: Node, word: int, rest: np.ndarray, counts: np.ndarray, level: int) -> int:
-        held = parent.setdefault(word, {})
-        if isinstance(held, Node):
-            below = (rest & ((1 << 2 * _BITS) - 1)) << _BITS
-            return sum(self._insert(held, w, below[at], counts[at], level + 1) for w, at in _runs_of(rest >> 2 * _BITS))
-        before = len(held)
-        for key, n in zip(rest.tolist(), counts.tolist()):
-            held[key] = held.get(key, 0) + n
-        if len(held) > BURST and level < self.levels:
-            node = parent[word] = Node()
-            for key, n in held.items():
-                node.setdefault(key >> 2 * _BITS, {})[(key & ((1 << 2 * _BITS) - 1)) << _BITS] = n
-        return len(held) - before
+    def _insert(self, parent: Node, first: np.ndarray, rest: np.ndarray, counts: np.ndarray, level: int) -> Iterator[tuple[int, int]]:
+        """Add phrases below ``parent``; each next word with the number of its new entries."""
+        keys, numbers = rest.tolist(), counts.tolist()
+        for word, at in _runs_of(first):
+            held = parent.get(word)
+            if isinstance(held, Node):
+                after, below = rest[at] >> 2 * _BITS, (rest[at] & ((1 << 2 * _BITS) - 1)) << _BITS
+                yield word, sum(new for _, new in self._insert(held, after, below, counts[at], level + 1))
+                continue
+            found, before = dict(zip(keys[at], numbers[at])), 0
+            if held:
+                before = len(held)
+                for key in held.keys() & found.keys():
+                    found[key] += held[key]
+                held.update(found)
+                found = held
+            parent[word] = _burst(found) if len(found) > BURST and level < self.levels else found
+            yield word, len(found) - before
 
     def take(self, leave: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Take out whole subtrees, the largest first, until at most ``leave`` entries are left."""
-        first: list[int] = []
+        taken: dict[int, int] = {}
         rest: list[int] = []
         counts: list[int] = []
         for word in sorted(self.sizes, key=self.sizes.get, reverse=True):
             if self.entries <= leave:
                 break
-            size = self.sizes.pop(word)
-            self.entries -= size
-            first += [word] * size
+            taken[word] = self.sizes.pop(word)
+            self.entries -= taken[word]
             _flatten(self.root.pop(word), rest, counts)
-        return np.array(first, np.int64), np.array(rest, np.int64), np.array(counts, np.int64)
+        first = np.repeat(np.array(list(taken), np.int64), list(taken.values()))
+        return first, np.array(rest, np.int64), np.array(counts, np.int64)
+
+
+def _burst(held: dict[int, int]) -> Node:
+    """A container as a node of smaller ones, by the next word."""
+    node = Node()
+    for key, n in held.items():
+        node.setdefault(key >> 2 * _BITS, {})[(key & ((1 << 2 * _BITS) - 1)) << _BITS] = n
+    return node
 
 
 def _flatten(held: dict, rest: list[int], counts: list[int]) -> None:
