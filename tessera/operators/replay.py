@@ -80,7 +80,8 @@ def replay_search_requests(requests: DataFrame, catalog_docs: DataFrame, writes:
     )
 
     asked = wanted.withColumn(SPAN, F.explode(spans_of_instant(F.col("_at") - first, longest)))
-    met = asked.join(best, [KEY, SPAN]).where(F.col("_place") <= F.col("_limit"))
+    # A request has a row for each length, many times what Spark expects of the log, so it must not be broadcast.
+    met = asked.hint("merge").join(best, [KEY, SPAN]).where(F.col("_place") <= F.col("_limit"))
     by_request = Window.partitionBy("request_id").orderBy(*price_order())
     ranked = met.withColumn("rank", F.row_number().over(by_request)).where(F.col("rank") <= F.col("_limit"))
     return ranked.select("request_id", "rank", KEY, *ANSWER_FIELDS)

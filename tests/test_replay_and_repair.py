@@ -59,6 +59,14 @@ def test_replay_equals_a_search_at_the_time_of_each_request(spark):
     assert sorted(map(tuple, got.select("request_id", "rank", "id", "_ts").collect())) == sorted(want)
 
 
+def test_replayed_requests_are_not_sent_to_the_driver(spark):
+    catalog = spark.createDataFrame([version("x", "1", 1.0, 5)], VERSION)
+    asked = spark.createDataFrame([request(1, "x", 1, 9)], REQUEST)
+    answers = replay_search_requests(asked, catalog, catalog.withColumn("lsn", F.lit(1)))
+    assert "BroadcastExchange" not in answers._jdf.queryExecution().executedPlan().toString()
+    assert [r.id for r in answers.collect()] == ["1"]
+
+
 def test_no_requests_get_no_rows(spark):
     empty = spark.createDataFrame([], VERSION)
     assert replay_search_requests(spark.createDataFrame([], REQUEST), empty, empty.withColumn("lsn", F.lit(1))).count() == 0
