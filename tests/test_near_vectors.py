@@ -61,3 +61,13 @@ def test_groups_link_equal_vectors_without_all_pairs(spark):
     assert links.count() == 61
     got = {r.id: (r.group_id, r.group_size) for r in group_duplicate_listings(links).collect()}
     assert got == {f"p{i:02}": ("p00", 61) if i < 61 else ("p61", 2) for i in range(63)}
+
+
+def test_sketches_are_short_and_never_farther_apart_than_the_vectors():
+    rng = np.random.default_rng(4)
+    vectors = clustered(rng, 5, 20, 0.1, 1536)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    short = near_vectors.sketches(units)
+    assert short.nbytes * 5 < units.nbytes
+    apart = lambda rows: np.linalg.norm(rows[:, None].astype(np.float64) - rows, axis=2)
+    assert (apart(short) <= apart(units) + near_vectors.SKETCH_ROUNDING).all()
