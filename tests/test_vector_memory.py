@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
-from tessera.operators.vectors import normalize_vectors
+from tessera.operators.vectors import category_vector_centroids, normalize_vectors
 from tests.test_plans import plan_of
 
 SCHEMA = "categoryName string, id string, vectors array<float>, _etag string, _ts long"
 
 
-@pytest.mark.parametrize("job", [normalize_vectors])
+@pytest.mark.parametrize("job", [normalize_vectors, category_vector_centroids])
 def test_unit_vectors_need_no_python(spark, job):
     docs = spark.createDataFrame([("a", "1", [3.0, 4.0], "e", 1), ("a", "2", [0.0, 0.0], "e", 1)], SCHEMA)
     found = job(docs, 2)
