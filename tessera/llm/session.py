@@ -4,21 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tessera.session import ship_library
-
-ROWS_PER_BATCH = 1_000
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
-_SPARK_DEFAULT = "10000"
+from tessera.session import ship_library, use_small_batches
 
 
 def prepare(spark: SparkSession) -> None:
-    """Ship the library to the Python workers and send them texts in small batches.
-
-    Workers and executors keep the memory of their largest batch, and 10,000
-    whole texts, Spark's default, take hundreds of megabytes.  A session with
-    another batch size keeps its own.
-    """
+    """Ship the library to the Python workers and send them texts in small batches."""
     ship_library(spark)
-    if spark.conf.get(_BATCH_SETTING) == _SPARK_DEFAULT:
-        spark.conf.set(_BATCH_SETTING, str(ROWS_PER_BATCH))
+    use_small_batches(spark)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tessera.operators.vectors import category_vector_centroids, normalize_vectors
+from tessera.plans.vector_jobs import vector_docs
 from tests.test_plans import plan_of
 
 SCHEMA = "categoryName string, id string, vectors array<float>, _etag string, _ts long"
@@ -16,3 +17,15 @@ def test_unit_vectors_need_no_python(spark, job):
     assert "Python" not in plan_of(found)
     vector = "vectors" if job is normalize_vectors else "centroid"
     assert [np.float32(r[vector]).tolist() for r in found.collect()] == [np.float32([0.6, 0.8]).tolist()]
+
+
+def test_vectors_reach_python_in_small_batches(spark, sf0001):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for given, used in (("10000", "1000"), ("77", "77")):
+            spark.conf.set(setting, given)
+            vector_docs(spark, sf0001)
+            assert spark.conf.get(setting) == used
+    finally:
+        spark.conf.set(setting, before)
