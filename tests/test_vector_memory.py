@@ -1,8 +1,12 @@
 """Vector work stays on the JVM or reaches Python in small pieces. All vectors are made up."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
+from tessera.operators import knn
 from tessera.operators.vectors import category_vector_centroids, normalize_vectors
 from tessera.plans.vector_jobs import vector_docs
 from tests.test_plans import plan_of
@@ -29,3 +33,18 @@ def test_vectors_reach_python_in_small_batches(spark, sf0001):
             assert spark.conf.get(setting) == used
     finally:
         spark.conf.set(setting, before)
+
+
+def test_search_of_a_block_takes_little_more_than_its_scores():
+    rng = np.random.default_rng(5)
+    vectors, asked = (rng.normal(size=(n, 64)).astype(np.float32) for n in (4_000, 500))
+    norms = lambda rows: np.linalg.norm(rows.astype(np.float64), axis=1)
+    cands = pd.DataFrame({"categoryName": "c", "id": [f"p{i:04}" for i in range(4_000)], "_cv": list(vectors), "_cn": norms(vectors)})
+    queries = pd.DataFrame({"query_id": range(500), "_qv": list(asked), "_qn": norms(asked), "_k": 3})
+    tracemalloc.start()
+    found = knn._top_k_kernel(["query_id"], False)(None, cands, queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    scores = asked.astype(np.float64) @ vectors.T.astype(np.float64) / np.outer(norms(asked), norms(vectors))
+    assert [int(i[1:]) for i in found["id"]] == np.argsort(-scores, axis=1)[:, :3].ravel().tolist()
+    assert peak < 2 * scores.nbytes
