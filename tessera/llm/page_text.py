@@ -1,12 +1,12 @@
-"""Main text of web pages, by markup and by comparison with the nearest page of the same host.
+"""Main text of web pages, by comparison with the nearest page of the same host and by markup.
 
-A page is cut into blocks.  Menus, footers, forms, adverts and the like are left
-out by their element or class.  If the page marks its article, the blocks inside
-are its text.  Otherwise the page is paired with the page of the same host whose
-URL path shares the longest beginning with its own; the lines of both are aligned
-by their longest common subsequence, and lines that both have are site furniture
-and are deleted.  Lines inside a marked article are never compared: two articles
-that quote the same passage keep it.
+A page is cut into lines, one for each block of text.  Menus, footers, forms,
+adverts and the like are left out by their element or class.  Every page is then
+paired with the page of the same host whose URL path shares the longest beginning
+with its own, and the lines of both are aligned by their longest common
+subsequence.  Lines that both have are site furniture and are deleted.  A check by
+markup follows: a line that one of the two pages marks as part of its article
+stays, as two articles may quote the same passage or be copies of each other.
 
 Defined results for odd rows: a null page has the empty text; a page without URL
 shares a host with no other; repeated rows each give a row, and are not compared
@@ -15,6 +15,7 @@ with each other; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -69,8 +70,8 @@ def _furniture(name: str, attributes: str, in_article: bool) -> bool:
     return bool(words - AMBIGUOUS_LABELS if in_article else words) or not FURNITURE_LABELS.isdisjoint(names.split())
 
 
-def blocks(page: str | None) -> tuple[list[str], list[str]]:
-    """Text blocks inside the page's articles and outside them, without furniture."""
+def page_lines(page: str | None) -> tuple[list[str], list[bool]]:
+    """Text blocks of the page without furniture, and which of them lie inside an article."""
     tags = []
     closed_by: dict[int, int] = {}
     open_tags: dict[str, list[int]] = {}
@@ -82,8 +83,8 @@ def blocks(page: str | None) -> tuple[list[str], list[str]]:
             elif open_tags.get(name):
                 closed_by[open_tags[name].pop()] = len(tags)
         tags.append((m.start(), m.end(), name, m[2], m[4]))
-    inside: list[str] = []
-    outside: list[str] = []
+    lines: list[str] = []
+    in_article: list[bool] = []
     parts: list[str] = []
     article_end = skip_to = -1
     at = 0
@@ -92,7 +93,8 @@ def blocks(page: str | None) -> tuple[list[str], list[str]]:
         words = html.unescape("".join(parts)).split()
         parts.clear()
         if words:
-            (inside if article_end >= 0 else outside).append(" ".join(words))
+            lines.append(" ".join(words))
+            in_article.append(article_end >= 0)
 
     for i, (begin, end, name, closing, attributes) in enumerate(tags):
         if i > skip_to:
@@ -114,7 +116,13 @@ def blocks(page: str | None) -> tuple[list[str], list[str]]:
                 article_end = closed_by[i]
     parts.append((page or "")[at:])
     finish()
-    return inside, outside
+    return lines, in_article
+
+
+def blocks(page: str | None) -> tuple[list[str], list[str]]:
+    """Text blocks inside the page's articles and outside them, without furniture."""
+    found = list(zip(*page_lines(page)))
+    return [line for line, inside in found if inside], [line for line, inside in found if not inside]
 
 
 def _alignment_rows(a: list[str], b: list[str]) -> Iterator[int]:
@@ -169,23 +177,29 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        text, marked, around = [], [], []
-        for page in batch["html"]:
-            inside, outside = blocks(page)
-            text.append("\n".join(inside or outside))
-            marked.append(bool(inside))
-            around.append("\n".join(outside) if inside else None)
-        yield batch[["page_id", "url"]].assign(text=text, marked=marked, around=around)
+        found = [page_lines(page) for page in batch["html"]]
+        yield batch[["page_id", "url"]].assign(
+            text=["\n".join(lines) for lines, _ in found],
+            lines=[b"".join(hashlib.blake2b(line.encode("utf-8", "replace"), digest_size=8).digest() for line in lines) for lines, _ in found],
+            in_article=[bytes(inside) for _, inside in found],
+        )
+
 
+def furniture_lines(own: list[int], in_article: bytes, other: list[int], other_in_article: bytes) -> list[int]:
+    """Positions of the lines that a page shares with another, but for those in the article of either."""
+    elsewhere = {line for line, inside in zip(other, other_in_article) if not inside}
+    return [i for i in common_lines(own, other) if not in_article[i] and own[i] in elsewhere]
 
-def _delete_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["lines", "in_article", "other_lines", "other_in_article"]
     for batch in batches:
-        text = []
-        for own, other in zip(batch["text"], batch["other"]):
-            lines = own.split("\n")
-            shared = set(common_lines(lines, other.split("\n"))) if other else ()
-            text.append("\n".join(line for i, line in enumerate(lines) if i not in shared))
-        yield batch[["page_id", "url"]].assign(text=text)
+        shared = [
+            furniture_lines(np.frombuffer(a, np.int64).tolist(), x, np.frombuffer(b, np.int64).tolist(), y)
+            for a, x, b, y in batch[names].itertuples(index=False)
+        ]
+        found = pd.DataFrame({"row": batch["row"], "shared": shared})
+        yield found[found["shared"].map(len) > 0]
 
 
 def nearest_pages(pages: DataFrame) -> DataFrame:
@@ -215,18 +229,16 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every row of ``pages``."""
-    ident = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
-    parsed = pages.select("page_id", "url", "html").mapInPandas(_parse, f"{ident}, marked boolean, around string")
-    parsed = store(parsed.withColumn("row", F.monotonically_increasing_id()), "page_blocks")
-    plain = parsed.where("not marked and text <> ''")
-    pairs = nearest_pages(parsed).join(plain.select("row"), "row", "left_semi")
-    others = parsed.select(F.col("row").alias("other"), F.coalesce("around", "text").alias("other_text"))
-    compared = (
-        plain.join(pairs.join(others, "other"), "row", "left")
-        .select("page_id", "url", "text", F.col("other_text").alias("other"))
-        .mapInPandas(_delete_shared, ident)
-    )
+    ident = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string"
+    parsed = pages.select("page_id", "url", "html").mapInPandas(_parse, f"{ident}, text string, lines binary, in_article binary")
+    parsed = store(parsed.withColumn("row", F.monotonically_increasing_id()), "page_lines")
+    lines = parsed.where("text <> ''").select("row", "lines", "in_article")
+    others = lines.withColumnsRenamed({"row": "other", "lines": "other_lines", "in_article": "other_in_article"})
+    # Lines are compared by their hashes, so no text is shuffled for it.
+    compared = nearest_pages(parsed).join(lines, "row").join(others, "other").mapInPandas(_compare, "row long, shared array<int>")
+    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("shared", i))
     return (
-        parsed.where("marked or text = ''").select("page_id", "url", "text").unionByName(compared)
+        parsed.join(store(compared, "shared_lines"), "row", "left")
+        .select("page_id", "url", F.when(F.col("shared").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )

@@ -123,6 +123,17 @@ def test_page_text(spark):
     assert got == {1: "One", 2: "Two", 3: "Top", 4: "", 5: "T & t\na b cd"}
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    page = "<div>Shop of things</div><h1>{0}</h1><article><p>Quoted by both</p><p>Text {0}</p></article><div>All rights reserved</div>"
+    rows = pages(
+        spark, (1, "http://h/x/1", page.format("One")), (2, "http://h/x/2", page.format("Two")),
+        (3, "http://h/y/3", "<div>Shop of things</div><p>Quoted by both</p><p>Three</p>"),
+    )
+    got = {r.page_id: (r.text, r.n_chars) for r in page_text.extract_text(rows).collect()}
+    texts = {1: "One\nQuoted by both\nText One", 2: "Two\nQuoted by both\nText Two", 3: "Quoted by both\nThree"}
+    assert got == {i: (text, len(text)) for i, text in texts.items()}
+
+
 def test_common_lines_are_longest():
     def longest(a, b):
         table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
