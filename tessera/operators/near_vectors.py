@@ -115,7 +115,17 @@ def _close_in(threshold: float):
     return compare
 
 
-def _similar_in(threshold: float):
+def _joining(rows: np.ndarray, others: np.ndarray, similar: np.ndarray, label: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Those of the ``similar`` pairs that join two labels, which ``label`` then holds as one."""
+    for row, partners in zip(rows, similar):
+        near = others[partners]
+        for other in near[np.unique(label[near], return_index=True)[1]]:
+            if label[other] != label[row]:
+                yield row, other
+                label[label == label[other]] = label[row]
+
+
+def _similar_in(threshold: float, joining: bool):
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
         block, home, norm = (rows[c].to_numpy() for c in ("block", "home", "norm"))
@@ -123,11 +133,17 @@ def _similar_in(threshold: float):
         widened = lambda some: np.stack(rows["vectors"].iloc[some].to_numpy()).astype(np.float64)
         others = widened(b) if len(b) else None
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        label = np.arange(len(rows))
         for at in range(0, len(a) if len(b) else 0, COMPARED_ROWS):
             some = a[at : at + COMPARED_ROWS]
             scores = widened(some) @ others.T / np.outer(norm[some], norm[b])
             # Two visitors meet in a cell where one of them lives.
-            i, j = np.nonzero((scores >= threshold) & (home[some][:, None] | home[b]) & ((low < high) | (some[:, None] < b)))
+            similar = (scores >= threshold) & (home[some][:, None] | home[b]) & ((low < high) | (some[:, None] < b))
+            if joining:
+                links = np.array([*_joining(some, b, similar, label)], np.int64).reshape(-1, 2)
+                similar[:] = False
+                similar[np.searchsorted(some, links[:, 0]), np.searchsorted(b, links[:, 1])] = True
+            i, j = np.nonzero(similar)
             found.append((some[i], b[j], scores[i, j]))
         left, right, score = map(np.concatenate, zip(*found))
         names = [(n, c is not None, c or "") for n, c in zip(rows[ID], rows[KEY])]
@@ -139,9 +155,14 @@ def _similar_in(threshold: float):
     return compare
 
 
-def pairs_above(candidates: DataFrame, threshold: float, cell_rows: int = CELL_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def pairs_above(
+    candidates: DataFrame, threshold: float, cell_rows: int = CELL_ROWS, block_rows: int = BLOCK_ROWS, joining: bool = False
+) -> DataFrame:
     """Every unordered pair of ``candidates`` with at least the given cosine, as ``PAIR_SCHEMA``.
 
+    With ``joining``, only so many of them that they connect the same vectors: fewer
+    than a task has vectors, where all pairs grow with the square of a group's size.
+
     ``candidates`` holds ``categoryName, id, vectors, norm`` of valid vectors, read
     several times; in a pair, the smaller id comes first, then the smaller category,
     null before all.
@@ -166,4 +187,4 @@ def pairs_above(candidates: DataFrame, threshold: float, cell_rows: int = CELL_R
     )
     whole = candidates.select(F.col(KEY).alias("_key"), F.col(ID).alias("_id"), "vectors", "norm")
     same = F.col(KEY).eqNullSafe(F.col("_key")) & (F.col(ID) == F.col("_id"))
-    return close.join(whole, same).drop("_key", "_id").groupBy(*_MEETING).applyInPandas(_similar_in(threshold), PAIR_SCHEMA)
+    return close.join(whole, same).drop("_key", "_id").groupBy(*_MEETING).applyInPandas(_similar_in(threshold, joining), PAIR_SCHEMA)

@@ -39,6 +39,25 @@ def test_pairs_equal_brute_force(spark, spread, block_rows):
     assert near_vectors.pairs_above(table.limit(0), 0.99).count() == 0
 
 
+@pytest.mark.parametrize("block_rows", [2_048, 16])
+def test_joining_pairs_connect_the_same_vectors(spark, block_rows):
+    table, _ = candidates(spark, clustered(np.random.default_rng(6), 6, 60, 0.05))
+
+    def found(joining):
+        pairs = near_vectors.pairs_above(table, 0.99, cell_rows=90, block_rows=block_rows, joining=joining).collect()
+        pairs = {((r.id_a, r.category_a), (r.id_b, r.category_b)) for r in pairs}
+        group = {member: {member} for pair in pairs for member in pair}
+        for a, b in pairs:
+            if group[a] is not group[b]:
+                group[a] |= group[b]
+                group.update(dict.fromkeys(group[b], group[a]))
+        return pairs, group
+
+    (pairs, groups), (links, linked) = found(False), found(True)
+    assert links < pairs and linked == groups and len(groups) > 300
+    assert len(links) * (10 if block_rows > 100 else 2) < len(pairs)
+
+
 def test_distant_groups_never_meet(spark):
     vectors = clustered(np.random.default_rng(2), 8, 50, 0.01)
     table, _ = candidates(spark, vectors)
