@@ -212,10 +212,23 @@ def test_shingle_weights_go_by_exact_shares_of_documents(spark):
     ]
     idf = near_dedup.idf_weights(documents(spark, *texts).repartition(3))
     of = lambda text: idf.of(near_dedup.shingle_bags([text]).shingles)[0]
-    assert np.allclose([of(everywhere), of(tenth), of(rare)], [1, 1.5, 2])
+    assert np.allclose([of(everywhere), of(tenth), of(rare)], [1, 1 + 1.1 * 0.287594 / 0.387594, 2])
     assert len(idf.shingles) == 2
 
 
+def test_rare_shingles_weigh_by_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_GROUP_CHARS", 20_000)
+    rng = random.Random(23)
+    texts = [text for n in [2, 7, 19, 400] + [1] * 1_572 for text in [words(rng, 5, 10**6)] * n]
+    rng.shuffle(texts)
+    docs = documents(spark, *texts)
+    signed = near_dedup.signatures(docs, near_dedup.idf_weights(docs)).collect()
+    got = {r.doc_id: np.frombuffer(r.weights, np.float32).tolist() for r in signed}
+    idf = {i: np.log(2_000 / texts.count(text)) / np.log(2_000) for i, text in enumerate(texts, 1)}
+    want = {i: 1 + 1.1 * x / (x + 0.1) for i, x in idf.items()}
+    assert got.keys() == want.keys() and all(np.allclose(got[i], [want[i]]) for i in want)
+
+
 @pytest.mark.parametrize("block", [4, 500])
 def test_members_of_a_bucket_meet_in_some_block(spark, monkeypatch, block):
     monkeypatch.setattr(near_dedup, "BLOCK", block)
